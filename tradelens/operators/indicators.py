@@ -70,14 +70,14 @@ def rca(exports: DataFrame, totals: DataFrame, level: str = "hs2") -> DataFrame:
     x = (exports.groupBy("year", F.col("exporter").alias("country"),
                          product_at("hs6", level).alias("product"))
          .agg(sum_value("value", "x")).where(F.col("x") > 0)
-         .withColumn("X", F.sum("x").over(Window.partitionBy("year", "country"))))
+         .withColumn("x_total", F.sum("x").over(Window.partitionBy("year", "country"))))
     w = (totals.groupBy("year", product_at("hs6", level).alias("product"))
          .agg(sum_value("value", "w")).where(F.col("w") > 0)
-         .withColumn("W", F.sum("w").over(Window.partitionBy("year"))))
-    x_share = ratio("x", "X")
+         .withColumn("w_total", F.sum("w").over(Window.partitionBy("year"))))
+    x_share = ratio("x", "x_total")
     return (x.join(w, ["year", "product"], "left")
             .select("year", "country", "product", F.col("x").alias("exported"),
-                    x_share.alias("x_share"), ratio(x_share, ratio("w", "W")).alias("rca")))
+                    x_share.alias("x_share"), ratio(x_share, ratio("w", "w_total")).alias("rca")))
 
 
 def rca_advantage_count(rca_rows: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:

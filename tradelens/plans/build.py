@@ -13,7 +13,7 @@ from tradelens.operators.star import FACT_COLUMNS
 from tradelens.plans.inputs import TradeData
 from tradelens.plans.technology import build_tech_lookup
 from tradelens.sources import (
-    STAR_FACTS, read_star_table, write_csv_sorted, write_parquet, write_partitioned,
+    STAR_FACTS, read_csv_table, read_star_table, write_csv_sorted, write_parquet, write_partitioned,
 )
 from tradelens.sources.landed import shape_raw_flows
 
@@ -88,7 +88,7 @@ def build_dim_hs2(spark: SparkSession, source_dir: str, out_dir: str | None = No
     d = TradeData(spark, source_dir)
     out = (out_dir or d.output_dir("dim_hs2")).rstrip("/")
     write_csv_sorted(d.dim_hs2, out, "hs2")
-    return spark.read.schema("hs2 string, desc_en string").option("header", True).csv(out)
+    return read_csv_table(spark, out, "hs2 string, desc_en string")
 
 
 def _write_star(d: TradeData, flows_df: DataFrame, out: str, only_present_years: bool) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import quality, technology
 from tradelens.plans.inputs import TradeData
-from tradelens.sources import write_csv_sorted
+from tradelens.sources import read_csv_table, write_csv_sorted
 
 
 def read_concordance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def build_tech_lookup(spark: SparkSession, source_dir: str, out_dir: str | None
                           "category set differs from the fixed set")
     write_csv_sorted(d.tech_lookup, f"{out}/lookup_hs6_tech", "hs6")
     write_csv_sorted(d.dim_tech, f"{out}/dim_tech", "tech_code")
-    return spark.read.schema("hs6 string, sitc3 string, tech_code string").option("header", True).csv(
-        f"{out}/lookup_hs6_tech")
+    return read_csv_table(spark, f"{out}/lookup_hs6_tech", "hs6 string, sitc3 string, tech_code string")
 
 
 def enrich_fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ def write_csv_sorted(df: DataFrame, path: str, key: str) -> None:
      .csv(path))
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a lookup written by :func:`write_csv_sorted` with its declared schema."""
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("multiLine", True).csv(path))
+
+
 def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored star table; the year partition column comes back as INT."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}")
