@@ -48,7 +48,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored star table; the year partition column comes back as INT."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    path = f"{root.rstrip('/')}/{name}" if name else root
+    df = spark.read.parquet(path)
     if "year" in df.columns:
         df = df.withColumn("year", df["year"].cast("int"))
     return df
