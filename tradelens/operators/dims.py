@@ -70,9 +70,7 @@ def market_members(members: DataFrame) -> DataFrame:
     m = members_of(members)
     pairs = (m.withColumnRenamed("iso3", "country")
              .join(m.withColumnRenamed("iso3", "partner"), F.col("country") != F.col("partner")))
-    bloc = pairs.select("country", F.lit(BLOC).alias("market"), "partner")
-    single = pairs.select("country", F.col("partner").alias("market"), "partner")
-    return bloc.unionByName(single)
+    return pairs.select("country", F.explode(F.array(F.lit(BLOC), F.col("partner"))).alias("market"), "partner")
 
 
 def member_grid(members: DataFrame) -> DataFrame:

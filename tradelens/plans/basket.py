@@ -10,38 +10,38 @@ from tradelens.plans.inputs import TradeData
 
 def product_basket(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
     """Positive sums per year, exporter, importer and product."""
-    return indicators.product_basket(TradeData(spark, source_dir).fact, level)
+    return indicators.product_basket(TradeData(spark, source_dir).fact_sums, level)
 
 
 def hhi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Concentration of every bilateral chapter basket per year."""
-    basket = indicators.product_basket(TradeData(spark, source_dir).fact, "hs2")
+    basket = indicators.product_basket(TradeData(spark, source_dir).fact_sums, "hs2")
     return indicators.hhi(basket, ["year", "exporter", "importer"]).select(
         "year", "exporter", "importer", "hhi", "band")
 
 
 def concentration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-period chapter concentration of every member's exports and imports."""
-    return indicators.concentration_profile(TradeData(spark, source_dir).fact, "hs2")
+    return indicators.concentration_profile(TradeData(spark, source_dir).fact_sums, "hs2")
 
 
 def top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """Each member's largest chapters per side, labelled."""
     d = TradeData(spark, source_dir)
-    return rankings.top_products(d.fact, d.chapter_labels, "hs2", k)
+    return rankings.top_products(d.fact_sums, d.chapter_labels, "hs2", k)
 
 
 def partner_product_breakdown(spark: SparkSession, source_dir: str, k: int = 12) -> DataFrame:
     """Each member's top chapters split by partner, with partner subtotals."""
-    return rankings.partner_product_breakdown(TradeData(spark, source_dir).fact, "hs2", k).select(
+    return rankings.partner_product_breakdown(TradeData(spark, source_dir).fact_sums, "hs2", k).select(
         "side", "country", "partner", "product", "value", "partner_total")
 
 
 def tech_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly technology-tier composition of every member's trade."""
-    return technology.tech_mix_by_year(TradeData(spark, source_dir).enriched_fact)
+    return technology.tech_mix_by_year(TradeData(spark, source_dir).enriched_sums)
 
 
 def tech_mix_compare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-period technology-tier shares of every member's trade."""
-    return technology.tech_mix_compare(TradeData(spark, source_dir).enriched_fact)
+    return technology.tech_mix_compare(TradeData(spark, source_dir).enriched_sums)

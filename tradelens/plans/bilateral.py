@@ -15,26 +15,26 @@ def pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bilateral_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-period balance and asymmetry of every pair."""
-    return bilateral.bilateral_balance(TradeData(spark, source_dir).pairs)
+    return bilateral.bilateral_balance(TradeData(spark, source_dir).pair_sums)
 
 
 def bilateral_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly trade in each direction of every pair."""
-    return bilateral.bilateral_series(TradeData(spark, source_dir).pairs)
+    return bilateral.bilateral_series(TradeData(spark, source_dir).pair_sums)
 
 
 def bilateral_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly flows, balance and six-digit intra-industry index of every pair."""
-    return bilateral.bilateral_panel(TradeData(spark, source_dir).pairs)
+    return bilateral.bilateral_panel(TradeData(spark, source_dir).pair_sums)
 
 
 def bilateral_top_products(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
     """The largest chapters in each direction of every pair, labelled."""
     d = TradeData(spark, source_dir)
-    return rankings.bilateral_top_products(d.fact, d.chapter_labels, "hs2", k)
+    return rankings.bilateral_top_products(d.fact_sums, d.chapter_labels, "hs2", k)
 
 
 def top_product_series(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Yearly series of each direction's largest whole-period chapters."""
-    return rankings.top_product_series(TradeData(spark, source_dir).fact, "hs2", k).select(
+    return rankings.top_product_series(TradeData(spark, source_dir).fact_sums, "hs2", k).select(
         "exporter", "importer", "product", "year", "value")

@@ -66,7 +66,7 @@ def load_star(spark: SparkSession, source_dir: str) -> DataFrame:
 def label_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Display labels of every traded code at chapter and six-digit level."""
     d = TradeData(spark, source_dir)
-    return dims.label_products(d.fact, d.dim_product, d.dim_hs2)
+    return dims.label_products(d.fact_sums, d.dim_product, d.dim_hs2)
 
 
 def validate_raw_flows(spark: SparkSession, source_dir: str) -> DataFrame:

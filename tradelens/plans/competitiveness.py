@@ -23,7 +23,7 @@ def market_members(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter market shares of every member in every market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.market_share(d.fact, d.world_imports, d.markets, "hs2")
+    return indicators.market_share(d.fact_sums, d.world_imports, d.markets, "hs2")
 
 
 def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
@@ -56,13 +56,13 @@ def top_rca(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
 def grubel_lloyd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter-level intra-industry index per member, market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.grubel_lloyd(d.fact, d.markets, "hs2")
+    return indicators.grubel_lloyd(d.fact_sums, d.markets, "hs2")
 
 
 def grubel_lloyd_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aggregate intra-industry index at chapter and six-digit level, with bands."""
     d = TradeData(spark, source_dir)
-    return indicators.grubel_lloyd_aggregate(d.fact, d.markets, ("hs2", "hs6"))
+    return indicators.grubel_lloyd_aggregate(d.fact_sums, d.markets, ("hs2", "hs6"))
 
 
 def gl_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def top_grubel_lloyd(spark: SparkSession, source_dir: str, k: int = 15) -> DataF
 
 def product_cagr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Growth of every member's exports per chapter."""
-    return indicators.product_cagr(TradeData(spark, source_dir).fact, "hs2")
+    return indicators.product_cagr(TradeData(spark, source_dir).fact_sums, "hs2")
 
 
 def approx_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,9 +95,9 @@ def competitiveness_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     bloc = d.markets.where(F.col("market") == BLOC)
     r = indicators.rca(d.world_exports, d.world_totals, "hs2").select(
         *keys, F.col("exported").alias("exported_world"), "rca")
-    s = (indicators.market_share(d.fact, d.world_imports, bloc, "hs2")
+    s = (indicators.market_share(d.fact_sums, d.world_imports, bloc, "hs2")
          .select(*keys, F.col("share_pct").alias("bloc_share_pct")))
-    g = indicators.grubel_lloyd(d.fact, bloc, "hs2").select(*keys, F.col("gl").alias("gl_bloc"))
+    g = indicators.grubel_lloyd(d.fact_sums, bloc, "hs2").select(*keys, F.col("gl").alias("gl_bloc"))
     return (r.join(s, keys, "full").join(g, keys, "full")
             .select(*keys, "exported_world", "rca", "bloc_share_pct", "gl_bloc"))
 
@@ -105,7 +105,7 @@ def competitiveness_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def member_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly scorecard per member: exports, imports, balance, concentration, index, advantages."""
     d = TradeData(spark, source_dir)
-    fact = d.fact
+    fact = d.fact_sums
     bloc = d.markets.where(F.col("market") == BLOC)
     years = fact.select("year").distinct()
     cells = grid(members_of(d.members), years)

@@ -73,17 +73,26 @@ class TradeData:
     def fact(self) -> DataFrame:
         return star.intra_bloc_fact(self.flows, self.dim_country)
 
+    @cached_property
+    def cube(self) -> DataFrame:
+        return star.member_cube(self.flows, self.dim_country)
+
+    @cached_property
+    def fact_sums(self) -> DataFrame:
+        """The fact summed per year, exporter, importer and hs6, for indicators built on sums."""
+        return star.fact_sums(self.cube)
+
     @cached_property
     def world_exports(self) -> DataFrame:
-        return star.world_exports(self.flows, self.dim_country)
+        return star.cube_world_exports(self.cube)
 
     @cached_property
     def world_imports(self) -> DataFrame:
-        return star.world_imports(self.flows, self.dim_country)
+        return star.cube_world_imports(self.cube)
 
     @cached_property
     def world_totals(self) -> DataFrame:
-        return star.world_totals(self.flows)
+        return star.cube_world_totals(self.cube)
 
     @cached_property
     def markets(self) -> DataFrame:
@@ -93,6 +102,10 @@ class TradeData:
     def pairs(self) -> DataFrame:
         return flows.pair_flows(self.fact)
 
+    @cached_property
+    def pair_sums(self) -> DataFrame:
+        return flows.pair_flows(self.fact_sums)
+
     # technology
     @cached_property
     def concordance(self) -> DataFrame:
@@ -122,6 +135,10 @@ class TradeData:
     def enriched_fact(self) -> DataFrame:
         return technology.enrich_fact(self.fact, self.tech_lookup, self.dim_tech)
 
+    @cached_property
+    def enriched_sums(self) -> DataFrame:
+        return technology.enrich_fact(self.fact_sums, self.tech_lookup, self.dim_tech)
+
     # reconciliation
     @cached_property
     def crosscheck(self) -> DataFrame:
@@ -129,7 +146,7 @@ class TradeData:
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        computed = reconciliation.computed_totals(self.flows, self.dim_country)
+        computed = reconciliation.computed_from_world_tables(self.world_exports, self.world_imports)
         return reconciliation.reconcile(computed, self.crosscheck)
 
     # outputs

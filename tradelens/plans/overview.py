@@ -17,53 +17,53 @@ SLICE_FOUNDING_ACCESSION = 2011
 def trade_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-period exporter-by-importer trade of every member pair, n * n cells."""
     d = TradeData(spark, source_dir)
-    return overview.trade_matrix(d.fact, d.members).select("exporter", "importer", "value")
+    return overview.trade_matrix(d.fact_sums, d.members).select("exporter", "importer", "value")
 
 
 def yearly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Intra-bloc trade per year."""
-    return overview.yearly_totals(TradeData(spark, source_dir).fact)
+    return overview.yearly_totals(TradeData(spark, source_dir).fact_sums)
 
 
 def exporter_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly intra-bloc exports of every member."""
-    return overview.exporter_series(TradeData(spark, source_dir).fact)
+    return overview.exporter_series(TradeData(spark, source_dir).fact_sums)
 
 
 def member_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-period turnover of every member with its map attributes."""
     d = TradeData(spark, source_dir)
-    return overview.member_turnover(d.fact, d.members).select(
+    return overview.member_turnover(d.fact_sums, d.members).select(
         "iso3", "name", "lat", "lon", "accession", "turnover")
 
 
 def turnover_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each member's share of summed turnover."""
     d = TradeData(spark, source_dir)
-    return overview.turnover_share(overview.member_turnover(d.fact, d.members))
+    return overview.turnover_share(overview.member_turnover(d.fact_sums, d.members))
 
 
 def member_cagr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compound growth of each member's turnover over the years present."""
-    return overview.member_cagr(TradeData(spark, source_dir).fact)
+    return overview.member_cagr(TradeData(spark, source_dir).fact_sums)
 
 
 def bloc_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures: total, growth, active and possible relations."""
     d = TradeData(spark, source_dir)
-    return overview.bloc_summary(d.fact, d.members)
+    return overview.bloc_summary(d.fact_sums, d.members)
 
 
 def member_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members ranked by exports and, separately, by imports."""
-    return (overview.member_ranking(TradeData(spark, source_dir).fact)
+    return (overview.member_ranking(TradeData(spark, source_dir).fact_sums)
             .select("side", "country", "value", F.col("rank").cast("int").alias("rank")))
 
 
 def dimension_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Selectable years and member names in display order."""
     d = TradeData(spark, source_dir)
-    return dims.dimension_domains(d.fact, d.members).select("kind", "value", F.col("pos").cast("int").alias("pos"))
+    return dims.dimension_domains(d.fact_sums, d.members).select("kind", "value", F.col("pos").cast("int").alias("pos"))
 
 
 def slice_flows(spark: SparkSession, source_dir: str, years: tuple[int, int] = SLICE_YEARS,
