@@ -35,10 +35,23 @@ def product_at(hs6: Column | str, level: str) -> Column:
     raise ValueError(f"level must be 'hs2' or 'hs6', not {level!r}")
 
 
+def _all_digits(text: Column) -> Column:
+    return F.translate(text, "0123456789", "") == ""
+
+
 def year_from_file_name(file_name: Column | str) -> Column:
-    """The four digits after '_y' in a flow file's name, as an integer."""
-    digits = F.regexp_extract(as_col(file_name), r"_y([0-9]{4})", 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    """The four digits after '_y' in a flow file's name, as an integer.
+
+    The first '_y' is tried with plain string functions; only names where
+    it is not followed by four digits fall back to a regular expression,
+    which finds the first '_y' that is.
+    """
+    name = as_col(file_name)
+    at = F.instr(name, "_y")
+    four = F.substring(name, at + 2, 4)
+    fast = F.when((at > 0) & (F.length(four) == 4) & _all_digits(four), four.cast("int"))
+    digits = F.regexp_extract(name, r"_y([0-9]{4})", 1)
+    return F.coalesce(fast, F.when(digits != "", digits.cast("int")))
 
 
 def trim_ws(text: Column | str) -> Column:

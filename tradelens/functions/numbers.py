@@ -14,10 +14,20 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_decimal_text(text: Column | str) -> Column:
+    """True when trimmed text is a decimal number (:data:`DECIMAL_PATTERN`).
+
+    Checked without a regular expression: only digits, sign, point and
+    exponent characters may occur, and the text must parse as a double.
+    """
+    t = F.trim(as_col(text))
+    return (F.translate(t, "0123456789.+-eE", "") == "") & t.try_cast("double").isNotNull()
+
+
 def parse_decimal(text: Column | str) -> Column:
     """Parse text as a decimal number; null when empty, 'NA' or not a number."""
     t = F.trim(as_col(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(F.translate(t, "0123456789.+-eE", "") == "", t.try_cast("double"))
 
 
 def nan_to_null(c: Column | str) -> Column:

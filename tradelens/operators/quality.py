@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions import is_ascii_digits, year_from_file_name
-from tradelens.functions.numbers import DECIMAL_PATTERN
+from tradelens.functions.numbers import is_decimal_text
 
 #: Defects a flow file may carry, in report order.
 FLOW_ISSUES = ["year_mismatch", "null_value", "zero_value", "negative_value", "bad_product_code",
@@ -44,7 +44,6 @@ def validate_raw_flows(landed: DataFrame, country_codes: DataFrame) -> DataFrame
     flagged = (landed
                .join(known.withColumnRenamed("_code", "i").withColumn("_ki", F.lit(True)), "i", "left")
                .join(known.withColumnRenamed("_code", "j").withColumn("_kj", F.lit(True)), "j", "left"))
-    q = F.trim(F.col("q"))
     checks = {
         "year_mismatch": F.col("t") != year_from_file_name("file_name"),
         "null_value": F.col("v").isNull(),
@@ -53,7 +52,7 @@ def validate_raw_flows(landed: DataFrame, country_codes: DataFrame) -> DataFrame
         "bad_product_code": ~F.coalesce(is_ascii_digits("k", 5, 6), F.lit(False)),
         "unknown_country": F.col("_ki").isNull() | F.col("_kj").isNull(),
         "self_flow": F.col("i") == F.col("j"),
-        "bad_quantity": ~F.coalesce(q.rlike(DECIMAL_PATTERN), F.lit(False)),
+        "bad_quantity": ~F.coalesce(is_decimal_text("q"), F.lit(False)),
     }
     tags = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks.items()]),
                     lambda t: t.isNotNull())

@@ -95,40 +95,3 @@ def load_star(world_exp: DataFrame, world_imp: DataFrame) -> DataFrame:
     i = world_imp.select(F.lit("importer").alias("side"), "year", F.col("importer").alias("country"),
                          "hs6", chapter("hs6").alias("hs2"), "value")
     return e.unionByName(i)
-
-
-def member_cube(flows: DataFrame, dim: DataFrame) -> DataFrame:
-    """Flow values summed by year, member exporter, member importer and hs6.
-
-    A non-member end becomes NULL before grouping, so all trade between
-    non-members collapses into one row per year and product, and trade with
-    one member end into one row per member. The result is bounded by
-    (members + 1)^2 x products x years whatever the row count; map-side
-    partial aggregation shrinks every input split to that bound before the
-    one shuffle. The fact's sums and all three world tables derive from it,
-    and a plan that uses it twice reuses the same exchange.
-    """
-    return annotate_members(flows, dim).groupBy("year", "exporter", "importer", "hs6").agg(sum_value())
-
-
-def fact_sums(cube: DataFrame) -> DataFrame:
-    """Intra-bloc sums in the fact's shape (qty NULL): one row per key with any fact row."""
-    return (cube.where(F.col("exporter").isNotNull() & F.col("importer").isNotNull())
-            .select("year", "exporter", "importer", "hs6", "value", F.lit(None).cast("double").alias("qty")))
-
-
-def cube_world_exports(cube: DataFrame) -> DataFrame:
-    """world_exports from the member cube."""
-    return (cube.where(F.col("exporter").isNotNull())
-            .groupBy("year", "exporter", "hs6").agg(F.sum("value").alias("value")))
-
-
-def cube_world_imports(cube: DataFrame) -> DataFrame:
-    """world_imports from the member cube."""
-    return (cube.where(F.col("importer").isNotNull())
-            .groupBy("year", "importer", "hs6").agg(F.sum("value").alias("value")))
-
-
-def cube_world_totals(cube: DataFrame) -> DataFrame:
-    """world_totals from the member cube."""
-    return cube.groupBy("year", "hs6").agg(F.sum("value").alias("value"))
