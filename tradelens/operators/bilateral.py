@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions import ratio, value_or_zero
-from tradelens.operators.indicators import gl_aggregate, gl_from_sums
 
 
 def _direction_sum(direction: str, alias: str):
@@ -45,8 +44,11 @@ def bilateral_panel(pairs: DataFrame) -> DataFrame:
     per_code = pairs.groupBy(*by, F.col("hs6").alias("product")).agg(
         F.sum(F.when(F.col("direction") == "a_to_b", value_or_zero("value"))).alias("x"),
         F.sum(F.when(F.col("direction") == "b_to_a", value_or_zero("value"))).alias("m"))
-    flows = per_code.groupBy(*by).agg(F.sum(F.coalesce("x", F.lit(0.0))).alias("v_ab"),
-                                      F.sum(F.coalesce("m", F.lit(0.0))).alias("v_ba"))
-    index = gl_aggregate(gl_from_sums(per_code, by), by).select(*by, F.col("gl").alias("gl_hs6"))
-    return (flows.join(index, by, "left")
-            .select(*by, "v_ab", "v_ba", (F.col("v_ab") - F.col("v_ba")).alias("balance"), "gl_hs6"))
+    x = F.when(F.col("x") > 0, F.col("x")).otherwise(0.0)
+    m = F.when(F.col("m") > 0, F.col("m")).otherwise(0.0)
+    kept = (F.col("x") > 0) | (F.col("m") > 0)
+    agg = per_code.groupBy(*by).agg(
+        F.sum(F.coalesce("x", F.lit(0.0))).alias("v_ab"), F.sum(F.coalesce("m", F.lit(0.0))).alias("v_ba"),
+        F.sum(F.when(kept, x + m)).alias("_t"), F.sum(F.when(kept, F.abs(x - m))).alias("_d"))
+    gl = F.try_divide(F.col("_t") - F.col("_d"), F.col("_t")) * 100.0
+    return agg.select(*by, "v_ab", "v_ba", (F.col("v_ab") - F.col("v_ba")).alias("balance"), gl.alias("gl_hs6"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import GL_BINS, gl_band, gl_bin, hhi_band, product_at, ratio
 from tradelens.operators.common import by_side, sum_value
+from tradelens.operators.dims import member_codes
 
 #: Minimum share of a country's exports (or two-way trade) for a product to count as relevant.
 MIN_SHARE = 0.005
@@ -80,6 +81,78 @@ def rca(exports: DataFrame, totals: DataFrame, level: str = "hs2") -> DataFrame:
                     x_share.alias("x_share"), ratio(x_share, ratio("w", "w_total")).alias("rca")))
 
 
+def rca_from_exporter_sums(sums: DataFrame) -> DataFrame:
+    """:func:`rca` from product sums per year and exporter, where NULL is every non-member.
+
+    ``sums``: year, exporter (iso3 or NULL), product, value, one row per key.
+    World sums per product and year are window sums over all rows, and the
+    member rows are filtered out of the same rows afterwards, so numerator
+    and denominator come from one input. Windows run over pre-aggregated
+    rows, bounded by members x products x years.
+    """
+    w_raw = F.sum("value").over(Window.partitionBy("year", "product"))
+    with_world = sums.withColumn("w", w_raw)
+    with_world = with_world.withColumn(
+        "w_total", F.sum(F.when(F.col("w") > 0, F.col("value"))).over(Window.partitionBy("year")))
+    x = (with_world.where(F.col("exporter").isNotNull() & (F.col("value") > 0))
+         .withColumn("x_total", F.sum("value").over(Window.partitionBy("year", "exporter"))))
+    x_share = ratio("value", "x_total")
+    w = F.when(F.col("w") > 0, F.col("w"))
+    return x.select("year", F.col("exporter").alias("country"), "product", F.col("value").alias("exported"),
+                    x_share.alias("x_share"), ratio(x_share, ratio(w, "w_total")).alias("rca"))
+
+
+def rca_from_flows(flows: DataFrame, dim: DataFrame, level: str = "hs2") -> DataFrame:
+    """:func:`rca` computed from typed flows in a single pass over them."""
+    sums = (flows.join(member_codes(dim, "exporter"), "exporter_code", "left")
+            .groupBy("year", "exporter", product_at("hs6", level).alias("product"))
+            .agg(sum_value()))
+    return rca_from_exporter_sums(sums)
+
+
+def rca_from_cube(cube: DataFrame, level: str = "hs2") -> DataFrame:
+    """:func:`rca` from a member cube (see :func:`tradelens.operators.star.member_cube`)."""
+    sums = (cube.groupBy("year", "exporter", product_at("hs6", level).alias("product"))
+            .agg(F.sum("value").alias("value")))
+    return rca_from_exporter_sums(sums)
+
+
+def market_share_from_importer_sums(sums: DataFrame, markets: DataFrame) -> DataFrame:
+    """:func:`market_share` from member imports summed by year, exporter, importer and product.
+
+    ``sums``: year, exporter (iso3 or NULL for non-members), importer (a
+    member), product, value. Joined to the markets through the importer as
+    partner, one grouped sum gives the market's imports and, from the rows
+    whose exporter is the country itself, the country's exports to it.
+    """
+    agg = (sums.join(markets, sums.importer == markets.partner)
+           .groupBy("year", "country", "market", "product")
+           .agg(F.sum(F.when(F.col("exporter") == F.col("country"), F.col("value"))).alias("exported"),
+                F.sum("value").alias("_size")))
+    size = F.when(F.col("_size") > 0, F.col("_size"))
+    return (agg.where(F.col("exported") > 0)
+            .select("year", "country", "market", "product", "exported", size.alias("market_imports"),
+                    (ratio("exported", size) * 100.0).alias("share_pct")))
+
+
+def market_share_from_flows(flows: DataFrame, dim: DataFrame, markets: DataFrame,
+                            level: str = "hs2") -> DataFrame:
+    """:func:`market_share` computed from typed flows in a single pass over them."""
+    sums = (flows.join(member_codes(dim, "importer"), "importer_code")
+            .join(member_codes(dim, "exporter"), "exporter_code", "left")
+            .groupBy("year", "exporter", "importer", product_at("hs6", level).alias("product"))
+            .agg(sum_value()))
+    return market_share_from_importer_sums(sums, markets)
+
+
+def market_share_from_cube(cube: DataFrame, markets: DataFrame, level: str = "hs2") -> DataFrame:
+    """:func:`market_share` from a member cube."""
+    sums = (cube.where(F.col("importer").isNotNull())
+            .groupBy("year", "exporter", "importer", product_at("hs6", level).alias("product"))
+            .agg(F.sum("value").alias("value")))
+    return market_share_from_importer_sums(sums, markets)
+
+
 def rca_advantage_count(rca_rows: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Relevant products (x_share >= min_share) and those with rca strictly above 1."""
     relevant = F.col("x_share") >= min_share

@@ -36,12 +36,14 @@ def require_empty(findings: DataFrame, what: str) -> None:
 def validate_raw_flows(landed: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Rows affected by each defect per file: file_name, issue, n_rows.
 
-    Row-level defects are tagged in one pass (a row may carry several) and
-    counted with one grouped sum; repeated rows are the file's rows minus
-    its distinct rows, counted by grouping on every column.
+    One grouped pass over all columns counts each distinct row; every
+    row-level defect is a function of those columns, so defect counts are
+    sums of the copy counts, and repeated rows are the copies beyond the
+    first. Country codes are checked on the distinct rows, after the shuffle.
     """
+    distinct = landed.groupBy(*landed.columns).agg(F.count("*").alias("_n"))
     known = country_codes.select(F.col("country_code").alias("_code")).distinct()
-    flagged = (landed
+    flagged = (distinct
                .join(known.withColumnRenamed("_code", "i").withColumn("_ki", F.lit(True)), "i", "left")
                .join(known.withColumnRenamed("_code", "j").withColumn("_kj", F.lit(True)), "j", "left"))
     checks = {
@@ -54,14 +56,13 @@ def validate_raw_flows(landed: DataFrame, country_codes: DataFrame) -> DataFrame
         "self_flow": F.col("i") == F.col("j"),
         "bad_quantity": ~F.coalesce(is_decimal_text("q"), F.lit(False)),
     }
-    tags = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks.items()]),
-                    lambda t: t.isNotNull())
-    row_issues = (flagged.select("file_name", F.explode(tags).alias("issue"))
-                  .groupBy("file_name", "issue").agg(F.count("*").alias("n_rows")))
-    repeats = (landed.groupBy(*landed.columns).agg(F.count("*").alias("_n"))
-               .groupBy("file_name").agg(F.sum(F.col("_n") - 1).alias("n_rows"))
-               .select("file_name", F.lit("repeated_row").alias("issue"), F.col("n_rows").cast("long")))
-    return row_issues.unionByName(repeats).where(F.col("n_rows") > 0)
+    counts = [F.sum(F.when(F.coalesce(c, F.lit(False)), F.col("_n")).otherwise(0)).alias(name)
+              for name, c in checks.items()]
+    counts.append(F.sum(F.col("_n") - 1).alias("repeated_row"))
+    per_file = flagged.groupBy("file_name").agg(*counts)
+    return (per_file.unpivot(["file_name"], FLOW_ISSUES, "issue", "n_rows")
+            .select("file_name", "issue", F.col("n_rows").cast("long").alias("n_rows"))
+            .where(F.col("n_rows") > 0))
 
 
 def audit_metrics(star: dict[str, DataFrame], cross: DataFrame, lookup: DataFrame) -> DataFrame:

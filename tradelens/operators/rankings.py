@@ -28,20 +28,32 @@ def top_products(fact: DataFrame, labels: DataFrame, level: str = "hs2", k: int
             .select("side", "country", F.col("rank").cast("int").alias("rank"), "product", "value", "label"))
 
 
+def _rank_by_group_total(df: DataFrame, group: list[str], item: str, k: int) -> DataFrame:
+    """Rows whose ``item`` is among the group's ``k`` largest by total value.
+
+    The total of each item is a window sum over its rows, and items are
+    ranked by positive total descending, then item; a dense rank gives all
+    rows of one item the same rank. One aggregation feeds both the ranking
+    and the detail rows, so the input is read once.
+    """
+    total = F.sum("value").over(Window.partitionBy(*group, item))
+    ranked = df.withColumn("_total", total).where(F.col("_total") > 0)
+    order = Window.partitionBy(*group).orderBy(F.desc("_total"), F.asc(item))
+    return ranked.withColumn("_rank", F.dense_rank().over(order)).where(F.col("_rank") <= k)
+
+
 def partner_product_breakdown(fact: DataFrame, level: str = "hs2", k: int = 12) -> DataFrame:
     """The country's overall top ``k`` products split by partner, with partner subtotals.
 
     side, country, partner, product, value, partner_total; only positive
     cells are kept, and the subtotal is over the kept rows.
     """
-    top = _ranked(side_basket_totals(fact, level), ["side", "country"], k).select("side", "country", "product")
     cells = (by_side(fact, "hs6")
              .groupBy("side", "country", "partner", product_at("hs6", level).alias("product"))
-             .agg(F.sum("value").alias("value"))
-             .where(F.col("value") > 0)
-             .join(top, ["side", "country", "product"], "left_semi"))
-    return cells.withColumn("partner_total",
-                            F.sum("value").over(Window.partitionBy("side", "country", "partner")))
+             .agg(F.sum("value").alias("value")))
+    top = _rank_by_group_total(cells, ["side", "country"], "product", k).where(F.col("value") > 0)
+    return top.select("side", "country", "partner", "product", "value",
+                      F.sum("value").over(Window.partitionBy("side", "country", "partner")).alias("partner_total"))
 
 
 def pair_product_totals(fact: DataFrame, level: str = "hs2") -> DataFrame:
@@ -63,12 +75,11 @@ def top_product_series(fact: DataFrame, level: str = "hs2", k: int = 5) -> DataF
 
     No positivity filter on the yearly values; years without rows are absent.
     """
-    top = _ranked(pair_product_totals(fact, level), ["exporter", "importer"], k).select(
-        "exporter", "importer", "product")
-    return (fact.where(F.col("exporter") != F.col("importer"))
-            .groupBy("exporter", "importer", product_at("hs6", level).alias("product"), "year")
-            .agg(sum_value())
-            .join(top, ["exporter", "importer", "product"], "left_semi"))
+    yearly = (fact.where(F.col("exporter") != F.col("importer"))
+              .groupBy("exporter", "importer", product_at("hs6", level).alias("product"), "year")
+              .agg(sum_value()))
+    return (_rank_by_group_total(yearly, ["exporter", "importer"], "product", k)
+            .select("exporter", "importer", "product", "year", "value"))
 
 
 def top_market_share(shares: DataFrame, k: int = 15) -> DataFrame:

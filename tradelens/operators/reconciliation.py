@@ -108,21 +108,30 @@ def approx_reconciliation_median(rec: DataFrame, accuracy: int = 10000) -> DataF
                  F.percentile_approx(F.abs(F.col("diff_pct")), 0.5, accuracy).alias("median_abs_pct_approx")))
 
 
-def reconciliation_matrix(rec: DataFrame, members: DataFrame) -> DataFrame:
+def reconciliation_matrix(rec: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """Long-form country-by-year grid per flow, countries that never declared included.
 
     Countries are the flow's reconciled members; years those with at least
     one difference in that flow; a cell with several differences takes the
-    largest.
+    largest. Reconciled rows computed by :func:`computed_totals` hold only
+    members, so ``members`` may be omitted.
+
+    One lineage, no self-join: each country's differences become a small
+    year-to-difference map (bounded by the number of years), the flow's
+    years are the union of the maps' keys, and exploding those years gives
+    the grid.
     """
-    countries = (rec.join(members.select("iso3"), "iso3", "left_semi")
-                 .select("flow", "iso3").distinct())
-    years = rec.where(F.col("diff_pct").isNotNull()).select("flow", "year").distinct()
-    cells = (rec.where(F.col("diff_pct").isNotNull())
-             .groupBy("flow", "iso3", "year").agg(F.max("diff_pct").alias("diff_pct")))
-    return (countries.join(years, "flow")
-            .join(cells, ["flow", "iso3", "year"], "left")
-            .select("flow", "iso3", "year", "diff_pct"))
+    source = rec if members is None else rec.join(members.select("iso3"), "iso3", "left_semi")
+    compared = F.col("diff_pct").isNotNull()
+    per_country = (source.groupBy("flow", "iso3", "year").agg(F.max("diff_pct").alias("diff_pct"))
+                   .groupBy("flow", "iso3")
+                   .agg(F.map_from_entries(F.collect_list(
+                       F.when(compared, F.struct("year", "diff_pct")))).alias("_diffs")))
+    years = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_diffs")).over(Window.partitionBy("flow"))))
+    return (per_country.withColumn("_years", years)
+            .select("flow", "iso3", "_diffs", F.explode("_years").alias("year"))
+            .select("flow", "iso3", F.col("year").cast("int").alias("year"),
+                    F.try_element_at("_diffs", F.col("year")).alias("diff_pct")))
 
 
 def reconciliation_report(rec: DataFrame, members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -88,6 +88,30 @@ def split_world_aggregates(aggs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def world_sides(flows: DataFrame, dim: DataFrame) -> DataFrame:
+    """Member world exports and imports in one pass: side, year, country, hs6, value.
+
+    Each flow row counts for its exporter's side and its importer's side
+    when that end is a member; one grouped sum gives both tables.
+    """
+    annotated = annotate_members(flows, dim)
+    tags = F.filter(F.array(
+        F.when(F.col("exporter").isNotNull(),
+               F.struct(F.lit("exporter").alias("side"), F.col("exporter").alias("country"))),
+        F.when(F.col("importer").isNotNull(),
+               F.struct(F.lit("importer").alias("side"), F.col("importer").alias("country"))),
+    ), lambda t: t.isNotNull())
+    return (annotated.where(F.col("exporter").isNotNull() | F.col("importer").isNotNull())
+            .select(F.explode(tags).alias("_t"), "year", "hs6", "value")
+            .groupBy(F.col("_t.side").alias("side"), "year", F.col("_t.country").alias("country"), "hs6")
+            .agg(sum_value()))
+
+
+def load_star_from_flows(flows: DataFrame, dim: DataFrame) -> DataFrame:
+    """:func:`load_star` computed from typed flows in one pass."""
+    return world_sides(flows, dim).select("side", "year", "country", "hs6", chapter("hs6").alias("hs2"), "value")
+
+
 def load_star(world_exp: DataFrame, world_imp: DataFrame) -> DataFrame:
     """World tables as the analysis layer reads them: side, year, country, hs6, hs2, value."""
     e = world_exp.select(F.lit("exporter").alias("side"), "year", F.col("exporter").alias("country"),
@@ -95,3 +119,23 @@ def load_star(world_exp: DataFrame, world_imp: DataFrame) -> DataFrame:
     i = world_imp.select(F.lit("importer").alias("side"), "year", F.col("importer").alias("country"),
                          "hs6", chapter("hs6").alias("hs2"), "value")
     return e.unionByName(i)
+
+
+def member_cube(flows: DataFrame, dim: DataFrame) -> DataFrame:
+    """Flow values summed by year, exporter, importer and hs6, non-member ends as NULL.
+
+    All trade between non-members collapses into one row per year and
+    product, and trade with one member end into one row per member, so the
+    result is bounded by (members + 1)^2 x products x years whatever the
+    number of flow rows; map-side partial aggregation shrinks each input
+    split to that bound before the shuffle. Every indicator of the
+    analysis layer is a function of these sums.
+    """
+    return annotate_members(flows, dim).groupBy("year", "exporter", "importer", "hs6").agg(sum_value())
+
+
+def fact_sums(cube: DataFrame) -> DataFrame:
+    """Intra-bloc sums in the fact's shape (qty NULL), one row per key with any fact row."""
+    return (cube.where(F.col("exporter").isNotNull() & F.col("importer").isNotNull())
+            .select("year", "exporter", "importer", "hs6", "value", F.lit(None).cast("double").alias("qty")))
+

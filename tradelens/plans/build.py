@@ -60,7 +60,7 @@ def world_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """World tables with the chapter attached, as the analysis layer reads them."""
     d = TradeData(spark, source_dir)
-    return star.load_star(d.world_exports, d.world_imports)
+    return star.load_star_from_flows(d.flows, d.dim_country)
 
 
 def label_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from tradelens.operators import indicators, rankings
+from tradelens.operators import indicators, rankings, star
 from tradelens.operators.common import by_side, grid
 from tradelens.operators.dims import BLOC, members_of
 from tradelens.plans.inputs import TradeData
@@ -23,7 +23,7 @@ def market_members(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter market shares of every member in every market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.market_share(d.fact, d.world_imports, d.markets, "hs2")
+    return indicators.market_share_from_flows(d.flows, d.dim_country, d.markets, "hs2")
 
 
 def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
@@ -34,13 +34,13 @@ def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataF
 def rca(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter-level revealed comparative advantage of every member and year."""
     d = TradeData(spark, source_dir)
-    return indicators.rca(d.world_exports, d.world_totals, "hs2")
+    return indicators.rca_from_flows(d.flows, d.dim_country, "hs2")
 
 
 def rca_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-digit revealed comparative advantage of every member and year."""
     d = TradeData(spark, source_dir)
-    return indicators.rca(d.world_exports, d.world_totals, "hs6")
+    return indicators.rca_from_flows(d.flows, d.dim_country, "hs6")
 
 
 def rca_advantage_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,13 +91,13 @@ def approx_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def competitiveness_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter panel per member and year: world exports, RCA, bloc share, bloc index."""
     d = TradeData(spark, source_dir)
+    cube = d.materialized_cube()
     keys = ["year", "country", "product"]
     bloc = d.markets.where(F.col("market") == BLOC)
-    r = indicators.rca(d.world_exports, d.world_totals, "hs2").select(
-        *keys, F.col("exported").alias("exported_world"), "rca")
-    s = (indicators.market_share(d.fact, d.world_imports, bloc, "hs2")
+    r = indicators.rca_from_cube(cube, "hs2").select(*keys, F.col("exported").alias("exported_world"), "rca")
+    s = (indicators.market_share_from_cube(cube, bloc, "hs2")
          .select(*keys, F.col("share_pct").alias("bloc_share_pct")))
-    g = indicators.grubel_lloyd(d.fact, bloc, "hs2").select(*keys, F.col("gl").alias("gl_bloc"))
+    g = indicators.grubel_lloyd(star.fact_sums(cube), bloc, "hs2").select(*keys, F.col("gl").alias("gl_bloc"))
     return (r.join(s, keys, "full").join(g, keys, "full")
             .select(*keys, "exported_world", "rca", "bloc_share_pct", "gl_bloc"))
 
@@ -105,7 +105,8 @@ def competitiveness_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def member_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly scorecard per member: exports, imports, balance, concentration, index, advantages."""
     d = TradeData(spark, source_dir)
-    fact = d.fact
+    cube = d.materialized_cube()
+    fact = star.fact_sums(cube)
     bloc = d.markets.where(F.col("market") == BLOC)
     years = fact.select("year").distinct()
     cells = grid(members_of(d.members), years)
@@ -117,7 +118,7 @@ def member_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
             .select(F.col("exporter").alias("iso3"), "year", F.col("hhi").alias("export_hhi")))
     gl = (indicators.grubel_lloyd_aggregate(fact, bloc, ("hs2",))
           .select(F.col("country").alias("iso3"), "year", F.col("gl").alias("gl_bloc")))
-    adv = (indicators.rca_advantage_count(indicators.rca(d.world_exports, d.world_totals, "hs2"))
+    adv = (indicators.rca_advantage_count(indicators.rca_from_cube(cube, "hs2"))
            .select(F.col("country").alias("iso3"), "year", "n_advantage"))
     out = (cells.join(flows, ["iso3", "year"], "left").join(conc, ["iso3", "year"], "left")
            .join(gl, ["iso3", "year"], "left").join(adv, ["iso3", "year"], "left"))

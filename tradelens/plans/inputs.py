@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens import sources
 from tradelens.operators import dims, flows, reconciliation, star, technology
-from tradelens.session import shared_root
+from tradelens.session import ensure_checkpoint_dir, shared_root
 
 
 class TradeData:
@@ -85,6 +85,16 @@ class TradeData:
     def world_totals(self) -> DataFrame:
         return star.world_totals(self.flows)
 
+    def materialized_cube(self) -> DataFrame:
+        """The member cube, computed once and checkpointed to the shared folder.
+
+        Composite jobs read it several times; checkpointing cuts its
+        lineage, so each reader scans the small stored cube instead of
+        the flows, and a lost executor does not recompute the flows.
+        """
+        ensure_checkpoint_dir(self.spark)
+        return star.member_cube(self.flows, self.dim_country).checkpoint(eager=True)
+
     @cached_property
     def markets(self) -> DataFrame:
         return dims.market_members(self.members)

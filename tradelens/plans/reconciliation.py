@@ -36,8 +36,7 @@ def approx_reconciliation_median(spark: SparkSession, source_dir: str) -> DataFr
 
 def reconciliation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country-by-year grid of differences per flow, in long form."""
-    d = TradeData(spark, source_dir)
-    return reconciliation.reconciliation_matrix(d.reconciled, d.members)
+    return reconciliation.reconciliation_matrix(TradeData(spark, source_dir).reconciled)
 
 
 def reconciliation_report(spark: SparkSession, source_dir: str, threshold: float = THRESHOLD) -> DataFrame:
