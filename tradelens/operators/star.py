@@ -57,37 +57,6 @@ def annotate_members(flows: DataFrame, dim: DataFrame) -> DataFrame:
             .select(*FACT_COLUMNS))
 
 
-def world_aggregates(annotated: DataFrame) -> DataFrame:
-    """The three world aggregates in one shuffle: table, year, country, hs6, value.
-
-    Each annotated flow row is expanded to the tables it counts in (world
-    totals always, member exports and imports when that end is a member),
-    then one grouped sum with map-side combining produces all three.
-    """
-    tags = F.filter(F.array(
-        F.struct(F.lit("world_totals").alias("table"), F.lit(None).cast("string").alias("country")),
-        F.when(F.col("exporter").isNotNull(),
-               F.struct(F.lit("world_exports").alias("table"), F.col("exporter").alias("country"))),
-        F.when(F.col("importer").isNotNull(),
-               F.struct(F.lit("world_imports").alias("table"), F.col("importer").alias("country"))),
-    ), lambda t: t.isNotNull())
-    return (annotated.select(F.explode(tags).alias("_t"), "year", "hs6", "value")
-            .groupBy(F.col("_t.table").alias("table"), "year", F.col("_t.country").alias("country"), "hs6")
-            .agg(sum_value()))
-
-
-def split_world_aggregates(aggs: DataFrame) -> dict[str, DataFrame]:
-    """The three tables of :func:`world_aggregates`, each in its stored shape."""
-    t = F.col("table")
-    return {
-        "world_exports": aggs.where(t == "world_exports").select(
-            "year", F.col("country").alias("exporter"), "hs6", "value"),
-        "world_imports": aggs.where(t == "world_imports").select(
-            "year", F.col("country").alias("importer"), "hs6", "value"),
-        "world_totals": aggs.where(t == "world_totals").select("year", "hs6", "value"),
-    }
-
-
 def world_sides(flows: DataFrame, dim: DataFrame) -> DataFrame:
     """Member world exports and imports in one pass: side, year, country, hs6, value.
 
@@ -139,3 +108,20 @@ def fact_sums(cube: DataFrame) -> DataFrame:
     return (cube.where(F.col("exporter").isNotNull() & F.col("importer").isNotNull())
             .select("year", "exporter", "importer", "hs6", "value", F.lit(None).cast("double").alias("qty")))
 
+
+def cube_world_exports(cube: DataFrame) -> DataFrame:
+    """Member world exports rolled up from a member cube: year, exporter, hs6, value."""
+    return (cube.where(F.col("exporter").isNotNull())
+            .groupBy("year", "exporter", "hs6").agg(F.sum("value").alias("value")))
+
+
+def cube_world_imports(cube: DataFrame) -> DataFrame:
+    """Member world imports rolled up from a member cube: year, importer, hs6, value."""
+    return (cube.where(F.col("importer").isNotNull())
+            .groupBy("year", "importer", "hs6").agg(F.sum("value").alias("value")))
+
+
+def cube_world_totals(cube: DataFrame) -> DataFrame:
+    """World totals rolled up from a member cube: year, hs6, value."""
+    return cube.groupBy("year", "hs6").agg(F.sum("value").alias("value"))
+

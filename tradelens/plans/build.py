@@ -94,23 +94,33 @@ def build_dim_hs2(spark: SparkSession, source_dir: str, out_dir: str | None = No
 def _write_star(d: TradeData, flows_df: DataFrame, out: str, only_present_years: bool) -> None:
     """Write the four facts from one scan of the flows.
 
-    The member-annotated flows are persisted once; the fact is a filter of
-    them and the three world tables come from one grouped sum, so the raw
-    files are read a single time.
+    The member-annotated flows are persisted once (serialised to executor
+    disks, so memory holds no copy of the flows). The fact is a filter of
+    them; the three world tables are roll-ups of one member cube (flows
+    summed by year, member-or-NULL exporter and importer, hs6), which is
+    small and persisted in turn, so the raw files are read a single time
+    and every flow row enters one aggregation once.
     """
-    annotated = star.annotate_members(flows_df, d.dim_country).persist(StorageLevel.MEMORY_AND_DISK)
-    aggs = None
+    annotated = star.annotate_members(flows_df, d.dim_country).persist(StorageLevel.DISK_ONLY)
+    cube = None
     try:
         fact = annotated.where(F.col("exporter").isNotNull() & F.col("importer").isNotNull())
         write_partitioned(fact, f"{out}/fact_hs6", only_present_partitions=only_present_years)
-        aggs = star.world_aggregates(annotated).persist(StorageLevel.MEMORY_AND_DISK)
-        for name, table in star.split_world_aggregates(aggs).items():
+        cube = (annotated.groupBy("year", "exporter", "importer", "hs6")
+                .agg(F.sum(F.coalesce("value", F.lit(0.0))).alias("value"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        tables = {
+            "world_exports": star.cube_world_exports(cube),
+            "world_imports": star.cube_world_imports(cube),
+            "world_totals": star.cube_world_totals(cube),
+        }
+        for name, table in tables.items():
             write_partitioned(table.repartition("year"), f"{out}/{name}",
                               only_present_partitions=only_present_years)
     finally:
         annotated.unpersist()
-        if aggs is not None:
-            aggs.unpersist()
+        if cube is not None:
+            cube.unpersist()
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
