@@ -103,6 +103,18 @@ def chapter_labels(chapters: DataFrame, width: int = LABEL_WIDTH) -> DataFrame:
         F.concat(F.col("product"), F.lit(" - "), F.col("desc")), 1, width).alias("label"))
 
 
+def product_labels(products: DataFrame, width: int = LABEL_WIDTH) -> DataFrame:
+    """Six-digit labels keyed by product: product, label (smallest description wins)."""
+    desc6 = products.groupBy(F.col("hs6").alias("product")).agg(F.min("desc_en").alias("desc"))
+    return desc6.select("product", F.substring(
+        F.concat(F.col("product"), F.lit(" - "), F.col("desc")), 1, width).alias("label"))
+
+
+def labels_at(level: str, chapters: DataFrame, products: DataFrame, width: int = LABEL_WIDTH) -> DataFrame:
+    """Product labels at ``level``: chapter labels for 'hs2', six-digit labels for 'hs6'."""
+    return chapter_labels(chapters, width) if level == "hs2" else product_labels(products, width)
+
+
 def dimension_domains(fact: DataFrame, members: DataFrame) -> DataFrame:
     """Selectable years and member names in display order: kind, value, pos.
 

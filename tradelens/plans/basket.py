@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import indicators, rankings, technology
+from tradelens.operators import dims, indicators, rankings, technology
 from tradelens.plans.inputs import TradeData
 
 
@@ -25,10 +25,15 @@ def concentration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.concentration_profile(TradeData(spark, source_dir).fact, "hs2")
 
 
-def top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    """Each member's largest chapters per side, labelled."""
+def top_products(spark: SparkSession, source_dir: str, k: int = 20, level: str = "hs2") -> DataFrame:
+    """Each member's largest products per side (chapters by default), labelled."""
     d = TradeData(spark, source_dir)
-    return rankings.top_products(d.fact, d.chapter_labels, "hs2", k)
+    return rankings.top_products(d.fact, dims.labels_at(level, d.dim_hs2, d.dim_product), level, k)
+
+
+def top_products_hs6(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Each member's largest six-digit products per side, labelled."""
+    return top_products(spark, source_dir, k, "hs6")
 
 
 def partner_product_breakdown(spark: SparkSession, source_dir: str, k: int = 12) -> DataFrame:

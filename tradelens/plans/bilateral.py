@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import bilateral, rankings
+from tradelens.operators import bilateral, dims, rankings
 from tradelens.plans.inputs import TradeData
 
 
@@ -28,10 +28,15 @@ def bilateral_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return bilateral.bilateral_panel(TradeData(spark, source_dir).pairs)
 
 
-def bilateral_top_products(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
-    """The largest chapters in each direction of every pair, labelled."""
+def bilateral_top_products(spark: SparkSession, source_dir: str, k: int = 15, level: str = "hs2") -> DataFrame:
+    """The largest products (chapters by default) in each direction of every pair, labelled."""
     d = TradeData(spark, source_dir)
-    return rankings.bilateral_top_products(d.fact, d.chapter_labels, "hs2", k)
+    return rankings.bilateral_top_products(d.fact, dims.labels_at(level, d.dim_hs2, d.dim_product), level, k)
+
+
+def bilateral_top_products_hs6(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+    """The largest six-digit products in each direction of every pair, labelled."""
+    return bilateral_top_products(spark, source_dir, k, "hs6")
 
 
 def top_product_series(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:

@@ -26,6 +26,12 @@ def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.market_share_from_flows(d.flows, d.dim_country, d.markets, "hs2")
 
 
+def market_share_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-digit market shares of every member in every market and year."""
+    d = TradeData(spark, source_dir)
+    return indicators.market_share_from_flows(d.flows, d.dim_country, d.markets, "hs6")
+
+
 def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
     """The chapters with the highest market share per member, market and year."""
     return rankings.top_market_share(market_share(spark, source_dir), k)
@@ -59,6 +65,12 @@ def grubel_lloyd(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.grubel_lloyd(d.fact, d.markets, "hs2")
 
 
+def grubel_lloyd_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-digit intra-industry index per member, market and year."""
+    d = TradeData(spark, source_dir)
+    return indicators.grubel_lloyd(d.fact, d.markets, "hs6")
+
+
 def grubel_lloyd_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aggregate intra-industry index at chapter and six-digit level, with bands."""
     d = TradeData(spark, source_dir)
