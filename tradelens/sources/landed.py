@@ -160,3 +160,62 @@ def read_hs_reference(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_declared_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, folder, "declared_totals")
+
+
+#: Columns of the concordance file, by their header names.
+CONCORDANCE_HS = "HS 2012 Product Code"
+CONCORDANCE_SITC = "SITC Revision 3 Product Code"
+
+
+def read_concordance_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """The product-to-SITC concordance straight from its Latin-1 CSV file.
+
+    Returns the landed concordance shape (line_no, hs_code, hs_description,
+    sitc_code, sitc_description) with codes kept as text. Columns are picked
+    by header name. ``line_no`` follows the file's order (Spark numbers rows
+    in split order, so the later of two lines always has the larger number),
+    which is all that the keep-the-later-line rule needs.
+    """
+    df = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
+          .option("inferSchema", False).csv(path))
+    return df.select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        F.col(f"`{CONCORDANCE_HS}`").alias("hs_code"),
+        F.lit(None).cast("string").alias("hs_description"),
+        F.col(f"`{CONCORDANCE_SITC}`").alias("sitc_code"),
+        F.lit(None).cast("string").alias("sitc_description"),
+    )
+
+
+def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text documents as numbered lines: doc (file name), line_no from 1, line.
+
+    Each document is read whole and split on line breaks, so line numbers
+    are exact; the category document is fixed-size reference text.
+    """
+    docs = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("doc"), F.split(F.col("value"), r"\r?\n").alias("lines"))
+    return docs.select("doc", F.posexplode("lines").alias("pos", "line")).select(
+        "doc", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_reference_payload(spark: SparkSession, path: str) -> DataFrame:
+    """Fetched chapter reference JSON files as the landed ``hs_reference`` shape.
+
+    ``fetched_at`` is the file's modification time, the moment it landed.
+    """
+    schema = T.StructType([T.StructField("results", LANDED_SCHEMAS["hs_reference"]["results"].dataType)])
+    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    return df.select(F.col("_metadata.file_modification_time").alias("fetched_at"), "results")
+
+
+def read_declared_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Fetched declared-totals JSON files as the landed ``declared_totals`` shape.
+
+    The requested period is the period of the payload's elements; the fetch
+    time is the file's modification time.
+    """
+    schema = T.StructType([T.StructField("data", LANDED_SCHEMAS["declared_totals"]["data"].dataType)])
+    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    return df.select(F.col("_metadata.file_modification_time").alias("fetched_at"),
+                     F.get(F.col("data"), 0)["period"].alias("period"), "data")
