@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import dims, flows, overview
+from tradelens.operators import dims, display, flows, overview
 from tradelens.plans.inputs import TradeData
 
 #: Default selection of the slicing job: an inclusive year range and the
@@ -20,6 +20,12 @@ def trade_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.trade_matrix(d.fact, d.members).select("exporter", "importer", "value")
 
 
+def trade_matrix_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trade matrix as displayed: one column per importer, in billions of dollars."""
+    d = TradeData(spark, source_dir)
+    return display.trade_matrix_wide(overview.trade_matrix(d.fact, d.members), d.members)
+
+
 def yearly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Intra-bloc trade per year."""
     return overview.yearly_totals(TradeData(spark, source_dir).fact)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import reconciliation
+from tradelens.operators import display, reconciliation
 from tradelens.plans.inputs import TradeData
 from tradelens.sources import write_parquet
 
@@ -39,6 +39,12 @@ def reconciliation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.reconciliation_matrix(TradeData(spark, source_dir).reconciled)
 
 
+def reconciliation_matrix_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reconciliation grid as displayed: one column per year."""
+    grid = reconciliation.reconciliation_matrix(TradeData(spark, source_dir).reconciled)
+    return display.reconciliation_matrix_wide(grid)
+
+
 def reconciliation_report(spark: SparkSession, source_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Compared country-years by largest absolute difference, with display texts."""
     d = TradeData(spark, source_dir)
