@@ -29,3 +29,19 @@ def test_flow_scan_reads_only_needed_columns(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "trade_flows" in line and "ReadSchema" in line]
     assert scan and all("loaded_at" not in line and "q:" not in line for line in scan)
+
+
+@pytest.fixture()
+def static_plans(spark):
+    """Plans without adaptive re-planning, so shared exchanges show in the plan text."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_flow_table_is_read_at_most_once(spark, sf001, static_plans, name):
+    import re
+    plan = plan_of(job(name)(spark, sf001))
+    assert len(re.findall(r"FileScan parquet [^\n]*trade_flows", plan)) <= 1
