@@ -30,12 +30,12 @@ def crosscheck(payloads: DataFrame, members: DataFrame) -> DataFrame:
     latest = payloads.groupBy("period").agg(F.max("fetched_at").alias("fetched_at"))
     kept = payloads.join(latest, ["period", "fetched_at"], "left_semi")
     elements = kept.select(F.explode("data").alias("e")).select("e.*")
-    codes = members.select(F.col("declared_code").alias("code"), "iso3")
-    reporters = codes.select(F.col("code").alias("reporterCode"), F.col("iso3").alias("reporter_iso3"))
-    partners = codes.select(F.col("code").alias("partnerCode"), F.col("iso3").alias("partner_iso3")).unionByName(
-        members.sparkSession.createDataFrame([(WORLD_CODE, WORLD)], "partnerCode long, partner_iso3 string"))
-    return (elements.join(reporters, "reporterCode").join(partners, "partnerCode")
-            .select(F.col("period").try_cast("int").alias("year"), "reporter_iso3", "partner_iso3",
+    reporters = members.select(F.col("declared_code").alias("reporterCode"), F.col("iso3").alias("reporter_iso3"))
+    partners = members.select(F.col("declared_code").alias("partnerCode"), F.col("iso3").alias("_partner"))
+    partner = F.when(F.col("partnerCode") == WORLD_CODE, F.lit(WORLD)).otherwise(F.col("_partner"))
+    return (elements.join(reporters, "reporterCode").join(partners, "partnerCode", "left")
+            .where(partner.isNotNull())
+            .select(F.col("period").try_cast("int").alias("year"), "reporter_iso3", partner.alias("partner_iso3"),
                     F.col("flowCode").alias("flow"), F.col("primaryValue").alias("declared_value")))
 
 
