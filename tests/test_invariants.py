@@ -70,7 +70,7 @@ def test_grouped_rca_equals_single_country_run(spark, sf001, data):
 
 
 def test_grouped_market_share_equals_stored_table_form(data):
-    one_pass = indicators.market_share_from_flows(data.flows, data.dim_country, data.markets)
+    one_pass = indicators.market_share_from_flows(data.flows, data.dim_country)
     two_tables = indicators.market_share(data.fact, data.world_imports, data.markets)
     keys = ["year", "country", "market", "product"]
     a = {tuple(r[k] for k in keys): r["share_pct"] for r in one_pass.collect()}

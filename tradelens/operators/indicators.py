@@ -117,40 +117,65 @@ def rca_from_cube(cube: DataFrame, level: str = "hs2") -> DataFrame:
     return rca_from_exporter_sums(sums)
 
 
-def market_share_from_importer_sums(sums: DataFrame, markets: DataFrame) -> DataFrame:
+def market_share_from_importer_sums(sums: DataFrame, single: bool = True, bloc: bool = True) -> DataFrame:
     """:func:`market_share` from member imports summed by year, exporter, importer and product.
 
     ``sums``: year, exporter (iso3 or NULL for non-members), importer (a
-    member), product, value. Joined to the markets through the importer as
-    partner, one grouped sum gives the market's imports and, from the rows
-    whose exporter is the country itself, the country's exports to it.
+    member), product, value. ``single`` reports every single-partner market
+    (each ordered pair of distinct members), ``bloc`` the rest-of-bloc market.
+
+    Nothing is multiplied by the number of markets: each partner's imports
+    and the bloc's total imports are window sums over ``sums``. A
+    single-partner row is one ``sums`` row; the rest of the bloc's imports
+    are the bloc total minus the country's own imports, gathered with the
+    country's exports in one grouped sum. The work stays proportional to the
+    bilateral sums however large the membership, and the input is read once.
     """
-    agg = (sums.join(markets, sums.importer == markets.partner)
-           .groupBy("year", "country", "market", "product")
-           .agg(F.sum(F.when(F.col("exporter") == F.col("country"), F.col("value"))).alias("exported"),
-                F.sum("value").alias("_size")))
+    from tradelens.operators.dims import BLOC
+
+    windowed = (sums
+                .withColumn("_imports", F.sum("value").over(Window.partitionBy("year", "importer", "product")))
+                .withColumn("_bloc", F.sum("value").over(Window.partitionBy("year", "product"))))
+    exports = windowed.where(F.col("exporter").isNotNull() & (F.col("exporter") != F.col("importer")))
+    parts = []
+    if single:
+        parts.append(exports.select("year", F.col("exporter").alias("country"), F.col("importer").alias("market"),
+                                    "product", F.col("value").alias("exported"), F.col("_imports").alias("_size")))
+    if bloc:
+        none = F.lit(None).cast("double")
+        contributions = exports.select(
+            "year", F.col("exporter").alias("country"), "product", F.col("value").alias("_x"),
+            none.alias("_own"), "_bloc").unionByName(windowed.select(
+                "year", F.col("importer").alias("country"), "product", none.alias("_x"),
+                F.col("_imports").alias("_own"), "_bloc"))
+        parts.append(contributions.groupBy("year", "country", "product")
+                     .agg(F.sum("_x").alias("exported"), F.max("_own").alias("_own"), F.max("_bloc").alias("_bloc"))
+                     .select("year", "country", F.lit(BLOC).alias("market"), "product", "exported",
+                             (F.col("_bloc") - F.coalesce("_own", F.lit(0.0))).alias("_size")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     size = F.when(F.col("_size") > 0, F.col("_size"))
-    return (agg.where(F.col("exported") > 0)
+    return (rows.where(F.col("exported") > 0)
             .select("year", "country", "market", "product", "exported", size.alias("market_imports"),
                     (ratio("exported", size) * 100.0).alias("share_pct")))
 
 
-def market_share_from_flows(flows: DataFrame, dim: DataFrame, markets: DataFrame,
-                            level: str = "hs2") -> DataFrame:
-    """:func:`market_share` computed from typed flows in a single pass over them."""
+def market_share_from_flows(flows: DataFrame, dim: DataFrame, level: str = "hs2",
+                            single: bool = True, bloc: bool = True) -> DataFrame:
+    """:func:`market_share` for every member and market, from typed flows in one pass."""
     sums = (flows.join(member_codes(dim, "importer"), "importer_code")
             .join(member_codes(dim, "exporter"), "exporter_code", "left")
             .groupBy("year", "exporter", "importer", product_at("hs6", level).alias("product"))
             .agg(sum_value()))
-    return market_share_from_importer_sums(sums, markets)
+    return market_share_from_importer_sums(sums, single, bloc)
 
 
-def market_share_from_cube(cube: DataFrame, markets: DataFrame, level: str = "hs2") -> DataFrame:
+def market_share_from_cube(cube: DataFrame, level: str = "hs2", single: bool = True,
+                           bloc: bool = True) -> DataFrame:
     """:func:`market_share` from a member cube."""
     sums = (cube.where(F.col("importer").isNotNull())
             .groupBy("year", "exporter", "importer", product_at("hs6", level).alias("product"))
             .agg(F.sum("value").alias("value")))
-    return market_share_from_importer_sums(sums, markets)
+    return market_share_from_importer_sums(sums, single, bloc)
 
 
 def rca_advantage_count(rca_rows: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:

@@ -23,13 +23,13 @@ def market_members(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter market shares of every member in every market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.market_share_from_flows(d.flows, d.dim_country, d.markets, "hs2")
+    return indicators.market_share_from_flows(d.flows, d.dim_country, "hs2")
 
 
 def market_share_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-digit market shares of every member in every market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.market_share_from_flows(d.flows, d.dim_country, d.markets, "hs6")
+    return indicators.market_share_from_flows(d.flows, d.dim_country, "hs6")
 
 
 def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
@@ -107,7 +107,7 @@ def competitiveness_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     keys = ["year", "country", "product"]
     bloc = d.markets.where(F.col("market") == BLOC)
     r = indicators.rca_from_cube(cube, "hs2").select(*keys, F.col("exported").alias("exported_world"), "rca")
-    s = (indicators.market_share_from_cube(cube, bloc, "hs2")
+    s = (indicators.market_share_from_cube(cube, "hs2", single=False)
          .select(*keys, F.col("share_pct").alias("bloc_share_pct")))
     g = indicators.grubel_lloyd(star.fact_sums(cube), bloc, "hs2").select(*keys, F.col("gl").alias("gl_bloc"))
     return (r.join(s, keys, "full").join(g, keys, "full")
