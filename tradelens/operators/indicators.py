@@ -240,14 +240,16 @@ def grubel_lloyd_aggregate(fact: DataFrame, markets: DataFrame,
                            levels: Sequence[str] = ("hs2", "hs6")) -> DataFrame:
     """Aggregate index per level, year, country and market, with its band.
 
-    The six-digit pooled sums are computed once; chapter sums are their
-    roll-up, and positivity is applied at each level after summing.
+    The pooled sums of the finest level asked for are computed once;
+    chapter sums are their roll-up, and positivity is applied at each level
+    after summing.
     """
     by = ["year", "country", "market"]
-    fine = two_way_sums(fact, markets, "hs6")
+    finest = "hs6" if "hs6" in levels else "hs2"
+    fine = two_way_sums(fact, markets, finest)
     out = None
     for level in levels:
-        sums = fine if level == "hs6" else (
+        sums = fine if level == finest else (
             fine.groupBy(*by, product_at("product", level).alias("product"))
             .agg(F.sum("x").alias("x"), F.sum("m").alias("m")))
         part = gl_aggregate(gl_from_sums(sums, by), by).select(F.lit(level).alias("level"), *by, "gl", "band")
