@@ -83,3 +83,13 @@ def test_every_fact_row_gets_a_tier(data):
     enriched = technology.enrich_fact(data.fact, data.tech_lookup, data.dim_tech)
     assert enriched.count() == data.fact.count()
     assert enriched.where(F.col("tier").isNull()).count() == 0
+
+
+def test_reconciliation_totals_from_flows_equal_stored_world_tables(data):
+    from tradelens.operators import reconciliation
+    a = {(r["flow"], r["year"], r["iso3"]): r["computed"]
+         for r in reconciliation.computed_totals(data.flows, data.dim_country).collect()}
+    b = {(r["flow"], r["year"], r["iso3"]): r["computed"]
+         for r in reconciliation.computed_from_world_tables(data.world_exports, data.world_imports).collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k] == pytest.approx(b[k]) for k in a)

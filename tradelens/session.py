@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on. Adaptive execution re-plans joins and
@@ -61,22 +58,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = f"{shared_root(spark)}/checkpoints"
     sc.setCheckpointDir(target)
     return target
-
-
-def default_output(spark: SparkSession, name: str) -> str:
-    """Default output folder of a write job under the shared root."""
-    return f"{shared_root(spark)}/tradelens/{name}"
-
-
-def fresh_output(spark: SparkSession, name: str) -> str:
-    """A new, unique output folder under the shared root."""
-    return f"{shared_root(spark)}/tradelens/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` if it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
