@@ -27,14 +27,30 @@ def flow_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return flows.normalize_flows(shape_raw_flows(reader.parquet(landing)))
 
 
-def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(stream_writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes its number of state partitions.
+
+    A streaming aggregation keeps the shuffle partition count it first
+    started with (it is stored in the checkpoint), so the setting only
+    matters on the first start; it is applied to the session for the start
+    call alone.
+    """
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def run_world_totals(spark: SparkSession, landing: str, table: str, checkpoint: str, *,
-                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Keep world totals per year and product current as flow rows land.
 
     No watermark: a late row, however old its year, updates that year's
@@ -48,7 +64,8 @@ def run_world_totals(spark: SparkSession, landing: str, table: str, checkpoint:
     def publish(batch: DataFrame, epoch_id: int) -> None:
         write_partitioned(batch.repartition("year"), table)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
+    return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now,
+                  state_partitions)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -81,8 +98,8 @@ def merge_by_key(spark: SparkSession, changed: DataFrame, table: str, keys: list
 
 
 def run_world_exports_upsert(spark: SparkSession, landing: str, source_dir: str, table: str, checkpoint: str, *,
-                             max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Maintain member world exports by merging changed keys into the stored table.
 
     The running sums per (year, exporter, hs6) live in the checkpointed
@@ -97,7 +114,8 @@ def run_world_exports_upsert(spark: SparkSession, landing: str, source_dir: str,
     def merge(batch: DataFrame, epoch_id: int) -> None:
         merge_by_key(spark, batch, table, WORLD_EXPORT_KEYS)
 
-    return _start(sums.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+    return _start(sums.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now,
+                  state_partitions)
 
 
 def run_intra_bloc_fact(spark: SparkSession, landing: str, source_dir: str, table: str, checkpoint: str, *,
