@@ -282,6 +282,23 @@ def concentration_profile(fact: DataFrame, level: str = "hs2") -> DataFrame:
                     "band", "n_products"))
 
 
+def growth_aggregates() -> list:
+    """Aggregate expressions over (year, value) points for :func:`growth_columns`.
+
+    The first and last points above 0 (by year) and how many there are.
+    """
+    point = F.when(F.col("value") > 0, F.struct(F.col("year").alias("y"), F.col("value").alias("v")))
+    return [F.min(point).alias("_f"), F.max(point).alias("_l"), F.count(point).alias("_n")]
+
+
+def growth_columns() -> list:
+    """first_year, last_year and cagr_pct from the columns of :func:`growth_aggregates`."""
+    elapsed = (F.col("_l.y") - F.col("_f.y")).cast("double")
+    rate = (F.pow(F.col("_l.v") / F.col("_f.v"), F.lit(1.0) / elapsed) - 1.0) * 100.0
+    return [F.col("_f.y").cast("int").alias("first_year"), F.col("_l.y").cast("int").alias("last_year"),
+            F.when(F.col("_n") >= 2, rate).alias("cagr_pct")]
+
+
 def cagr(series: DataFrame, by: Sequence[str]) -> DataFrame:
     """Compound annual growth of a yearly series: by..., first_year, last_year, cagr_pct.
 
@@ -290,14 +307,7 @@ def cagr(series: DataFrame, by: Sequence[str]) -> DataFrame:
     allowed. With fewer than two points the rate is NULL but the group
     keeps its row.
     """
-    point = F.when(F.col("value") > 0, F.struct(F.col("year").alias("y"), F.col("value").alias("v")))
-    agg = series.groupBy(*by).agg(F.min(point).alias("_f"), F.max(point).alias("_l"),
-                                  F.count(point).alias("_n"))
-    elapsed = (F.col("_l.y") - F.col("_f.y")).cast("double")
-    rate = (F.pow(F.col("_l.v") / F.col("_f.v"), F.lit(1.0) / elapsed) - 1.0) * 100.0
-    return agg.select(*by, F.col("_f.y").cast("int").alias("first_year"),
-                      F.col("_l.y").cast("int").alias("last_year"),
-                      F.when(F.col("_n") >= 2, rate).alias("cagr_pct"))
+    return series.groupBy(*by).agg(*growth_aggregates()).select(*by, *growth_columns())
 
 
 def product_cagr(fact: DataFrame, level: str = "hs2") -> DataFrame:

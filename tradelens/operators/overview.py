@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import ratio
-from tradelens.operators.common import by_side, sum_value
-from tradelens.operators.common import grid
+from tradelens.operators.common import by_side, grid, sum_value
 from tradelens.operators.dims import member_grid, members_of
-from tradelens.operators.indicators import cagr
+from tradelens.operators.indicators import cagr, growth_aggregates, growth_columns
 
 
 def yearly_totals(fact: DataFrame) -> DataFrame:
@@ -67,17 +66,13 @@ def bloc_summary(fact: DataFrame, members: DataFrame) -> DataFrame:
     first_year_of_pair = F.row_number().over(Window.partitionBy("exporter", "importer").orderBy("year")) == 1
     yearly = (per_pair_year.withColumn("_new", F.when(first_year_of_pair, 1).otherwise(0))
               .groupBy("year").agg(F.sum("value").alias("value"), F.sum("_new").alias("_new")))
-    point = F.when(F.col("value") > 0, F.struct(F.col("year").alias("y"), F.col("value").alias("v")))
     headline = yearly.agg(F.sum("value").alias("total"), F.sum("_new").alias("active_pairs"),
-                          F.min(point).alias("_f"), F.max(point).alias("_l"), F.count(point).alias("_p"))
-    elapsed = (F.col("_l.y") - F.col("_f.y")).cast("double")
-    rate = (F.pow(F.col("_l.v") / F.col("_f.v"), F.lit(1.0) / elapsed) - 1.0) * 100.0
-    n = members_of(members).agg(F.count("*").alias("_n"))
+                          *growth_aggregates()).select("total", "active_pairs", *growth_columns())
+    n = members_of(members).agg(F.count("*").alias("_members"))
     return (grid(headline, n)
-            .select(F.coalesce("total", F.lit(0.0)).alias("total"),
-                    F.when(F.col("_p") >= 2, rate).alias("cagr_pct"),
+            .select(F.coalesce("total", F.lit(0.0)).alias("total"), "cagr_pct",
                     F.coalesce(F.col("active_pairs"), F.lit(0)).cast("long").alias("active_pairs"),
-                    (F.col("_n") * (F.col("_n") - 1)).cast("long").alias("possible_pairs")))
+                    (F.col("_members") * (F.col("_members") - 1)).cast("long").alias("possible_pairs")))
 
 
 def member_ranking(fact: DataFrame) -> DataFrame:
