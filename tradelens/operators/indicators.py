@@ -125,36 +125,40 @@ def market_share_from_importer_sums(sums: DataFrame, single: bool = True, bloc:
     (each ordered pair of distinct members), ``bloc`` the rest-of-bloc market.
 
     Nothing is multiplied by the number of markets: each partner's imports
-    and the bloc's total imports are window sums over ``sums``. A
-    single-partner row is one ``sums`` row; the rest of the bloc's imports
-    are the bloc total minus the country's own imports, gathered with the
-    country's exports in one grouped sum. The work stays proportional to the
-    bilateral sums however large the membership, and the input is read once.
+    and the bloc's total imports are window sums over ``sums``. Every row
+    then contributes at most three entries (its single-partner market, the
+    exporter's rest-of-bloc exports, the importer's own imports) to one
+    grouped sum; the rest of the bloc's imports are the bloc total minus the
+    country's own imports. Work stays proportional to the bilateral sums
+    however large the membership, and the input is read once.
     """
     from tradelens.operators.dims import BLOC
 
     windowed = (sums
                 .withColumn("_imports", F.sum("value").over(Window.partitionBy("year", "importer", "product")))
                 .withColumn("_bloc", F.sum("value").over(Window.partitionBy("year", "product"))))
-    exports = windowed.where(F.col("exporter").isNotNull() & (F.col("exporter") != F.col("importer")))
-    parts = []
+    is_export = F.col("exporter").isNotNull() & (F.col("exporter") != F.col("importer"))
+    none = F.lit(None).cast("double")
+
+    def entry(enabled, country, market, exported, own, size):
+        return F.when(enabled, F.struct(country.alias("country"), market.alias("market"), exported.alias("x"),
+                                        own.alias("own"), size.alias("size")))
+
+    entries = []
     if single:
-        parts.append(exports.select("year", F.col("exporter").alias("country"), F.col("importer").alias("market"),
-                                    "product", F.col("value").alias("exported"), F.col("_imports").alias("_size")))
+        entries.append(entry(is_export, F.col("exporter"), F.col("importer"), F.col("value"), none,
+                             F.col("_imports")))
     if bloc:
-        none = F.lit(None).cast("double")
-        contributions = exports.select(
-            "year", F.col("exporter").alias("country"), "product", F.col("value").alias("_x"),
-            none.alias("_own"), "_bloc").unionByName(windowed.select(
-                "year", F.col("importer").alias("country"), "product", none.alias("_x"),
-                F.col("_imports").alias("_own"), "_bloc"))
-        parts.append(contributions.groupBy("year", "country", "product")
-                     .agg(F.sum("_x").alias("exported"), F.max("_own").alias("_own"), F.max("_bloc").alias("_bloc"))
-                     .select("year", "country", F.lit(BLOC).alias("market"), "product", "exported",
-                             (F.col("_bloc") - F.coalesce("_own", F.lit(0.0))).alias("_size")))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    size = F.when(F.col("_size") > 0, F.col("_size"))
-    return (rows.where(F.col("exported") > 0)
+        entries.append(entry(is_export, F.col("exporter"), F.lit(BLOC), F.col("value"), none, F.col("_bloc")))
+        entries.append(entry(F.lit(True), F.col("importer"), F.lit(BLOC), none, F.col("_imports"), F.col("_bloc")))
+    exploded = windowed.select("year", "product", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull()))
+                               .alias("_e"))
+    agg = (exploded.groupBy("year", F.col("_e.country").alias("country"), F.col("_e.market").alias("market"),
+                            "product")
+           .agg(F.sum("_e.x").alias("exported"), F.max("_e.own").alias("_own"), F.max("_e.size").alias("_size")))
+    raw_size = F.when(F.col("market") == BLOC, F.col("_size") - F.coalesce("_own", F.lit(0.0))).otherwise(F.col("_size"))
+    size = F.when(raw_size > 0, raw_size)
+    return (agg.where(F.col("exported") > 0)
             .select("year", "country", "market", "product", "exported", size.alias("market_imports"),
                     (ratio("exported", size) * 100.0).alias("share_pct")))
 
