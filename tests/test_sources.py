@@ -11,6 +11,7 @@ from tradelens.sources import read_raw_flow_files
 def test_raw_csv_files_keep_codes_as_text_and_take_year_from_name(spark, scratch):
     folder = f"{scratch}/raw"
     os.makedirs(folder)
+    # made-up flow files for the test
     with open(f"{folder}/flows_h12_y2019_r2601.csv", "w", encoding="utf-8") as fh:
         fh.write("t,i,j,k,v,q\n2018,10,20,010121,1.5,NA\n2019,10,20,10121,2.0,\n")
     with open(f"{folder}/flows_h12_y2020_r2601.csv", "w", encoding="utf-8") as fh:
@@ -40,6 +41,7 @@ def test_concordance_file_latin1_keeps_later_line(spark, scratch):
     from tradelens.sources import read_concordance_file
     folder = f"{scratch}/conc"
     os.makedirs(folder)
+    # a made-up concordance file for the test
     text = ('"HS 2012 Product Code","HS 2012 Product Description","SITC Revision 3 Product Code",'
             '"SITC Revision 3 Product Description"\n'
             '10121,"Café, ""raw""",00150 ,x\n020202,b,12345,y\n010121,c,99999,z\n')
@@ -54,6 +56,7 @@ def test_document_lines_are_numbered_from_one(spark, scratch):
     from tradelens.sources import read_document_lines
     folder = f"{scratch}/doc"
     os.makedirs(folder)
+    # a made-up category document for the test
     with open(f"{folder}/cats.txt", "w", encoding="utf-8") as fh:
         fh.write("Title\nLDC01 Primary\n001 first\r\n\n002 second\nLDC02 Other\n003 third")
     lines = read_document_lines(spark, f"{folder}/cats.txt")
@@ -70,6 +73,7 @@ def test_json_payloads_read_as_landed_tables(spark, scratch):
     from tradelens.sources import read_declared_payload_files, read_reference_payload
     folder = f"{scratch}/json"
     os.makedirs(folder)
+    # made-up payloads for the test
     with open(f"{folder}/ref.json", "w", encoding="utf-8") as fh:
         json.dump({"results": [{"id": "TOTAL", "text": "TOTAL - All", "parent": "#"},
                                {"id": "01", "text": "01 - Live animals - bovine ", "parent": "TOTAL"},
