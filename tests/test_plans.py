@@ -19,7 +19,8 @@ def test_no_python_udf(spark, sf001, name):
 
 
 def test_fact_joins_broadcast_the_member_codes(spark, sf001):
-    plan = plan_of(job("build_star_schema").__globals__["TradeData"](spark, sf001).fact)
+    from tradelens.plans.inputs import TradeData
+    plan = plan_of(TradeData(spark, sf001).fact)
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
 
