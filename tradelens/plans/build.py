@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +93,19 @@ def build_dim_hs2(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return read_csv_table(spark, out, "hs2 string, desc_en string")
 
 
+def _run_together(actions: list) -> None:
+    """Run independent write actions as concurrent Spark jobs and wait for all.
+
+    Each small table is its own job; submitting them from separate threads
+    lets the scheduler overlap them instead of leaving cores idle between
+    jobs. The first failure is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+    for future in futures:
+        future.result()
+
+
 def _write_star(d: TradeData, flows_df: DataFrame, out: str, only_present_years: bool) -> None:
     """Write the four facts from one scan of the flows.
 
@@ -114,9 +129,10 @@ def _write_star(d: TradeData, flows_df: DataFrame, out: str, only_present_years:
             "world_imports": star.cube_world_imports(cube),
             "world_totals": star.cube_world_totals(cube),
         }
-        for name, table in tables.items():
-            write_partitioned(table.repartition("year"), f"{out}/{name}",
-                              only_present_partitions=only_present_years)
+        _run_together([
+            (lambda name=name, table=table: write_partitioned(
+                table.repartition("year"), f"{out}/{name}", only_present_partitions=only_present_years))
+            for name, table in tables.items()])
     finally:
         annotated.unpersist()
         if cube is not None:
@@ -135,8 +151,8 @@ def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None
                           "members without exactly one country code")
     out = (out_dir or d.output_dir("star")).rstrip("/")
     _write_star(d, d.flows, out, only_present_years=False)
-    write_parquet(d.dim_country, f"{out}/dim_country")
-    write_parquet(d.dim_product, f"{out}/dim_product")
+    _run_together([lambda: write_parquet(d.dim_country, f"{out}/dim_country"),
+                   lambda: write_parquet(d.dim_product, f"{out}/dim_product")])
     return read_star_table(spark, out, "fact_hs6").select(*FACT_COLUMNS)
 
 
