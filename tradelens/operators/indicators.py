@@ -90,8 +90,9 @@ def rca_from_exporter_sums(sums: DataFrame) -> DataFrame:
     and denominator come from one input. Windows run over pre-aggregated
     rows, bounded by members x products x years.
     """
+    # one exchange on year serves all three windows, which partition by year and finer keys
     w_raw = F.sum("value").over(Window.partitionBy("year", "product"))
-    with_world = sums.withColumn("w", w_raw)
+    with_world = sums.repartition("year").withColumn("w", w_raw)
     with_world = with_world.withColumn(
         "w_total", F.sum(F.when(F.col("w") > 0, F.col("value"))).over(Window.partitionBy("year")))
     x = (with_world.where(F.col("exporter").isNotNull() & (F.col("value") > 0))
@@ -134,7 +135,8 @@ def market_share_from_importer_sums(sums: DataFrame, single: bool = True, bloc:
     """
     from tradelens.operators.dims import BLOC
 
-    windowed = (sums
+    # one exchange on (year, product) serves both windows
+    windowed = (sums.repartition("year", "product")
                 .withColumn("_imports", F.sum("value").over(Window.partitionBy("year", "importer", "product")))
                 .withColumn("_bloc", F.sum("value").over(Window.partitionBy("year", "product"))))
     is_export = F.col("exporter").isNotNull() & (F.col("exporter") != F.col("importer"))

@@ -34,10 +34,11 @@ def _rank_by_group_total(df: DataFrame, group: list[str], item: str, k: int) ->
     The total of each item is a window sum over its rows, and items are
     ranked by positive total descending, then item; a dense rank gives all
     rows of one item the same rank. One aggregation feeds both the ranking
-    and the detail rows, so the input is read once.
+    and the detail rows, so the input is read once, and one exchange on the
+    group keys serves every window that partitions by them or finer keys.
     """
     total = F.sum("value").over(Window.partitionBy(*group, item))
-    ranked = df.withColumn("_total", total).where(F.col("_total") > 0)
+    ranked = df.repartition(*group).withColumn("_total", total).where(F.col("_total") > 0)
     order = Window.partitionBy(*group).orderBy(F.desc("_total"), F.asc(item))
     return ranked.withColumn("_rank", F.dense_rank().over(order)).where(F.col("_rank") <= k)
 
