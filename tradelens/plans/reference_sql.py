@@ -18,14 +18,18 @@ def _read(name: str) -> str:
     return resources.files("tradelens.plans").joinpath(name).read_text(encoding="utf-8")
 
 
+def compose(body: str) -> str:
+    """A complete statement: the shared derived tables, then ``body``."""
+    prelude = _read(PRELUDE).strip().rstrip(";")
+    return f"{prelude}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS q"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to a complete DuckDB statement."""
-    prelude = _read(PRELUDE).strip().rstrip(";")
     out = {}
     for entry in sorted(resources.files("tradelens.plans").iterdir(), key=lambda p: p.name):
         name = entry.name
         if not name.endswith(".sql") or name == PRELUDE:
             continue
-        body = entry.read_text(encoding="utf-8").strip().rstrip(";")
-        out[name[:-4]] = f"{prelude}\nSELECT * FROM (\n{body}\n) AS q"
+        out[name[:-4]] = compose(entry.read_text(encoding="utf-8"))
     return out
