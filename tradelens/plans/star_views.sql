@@ -1,4 +1,4 @@
--- Derived tables shared by the reference queries.
+-- Derived tables shared by the checking SQL of every job (typed flows, member codes, fact, world tables).
 WITH
 flows AS (
     SELECT
