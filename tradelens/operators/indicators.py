@@ -197,16 +197,19 @@ def two_way_sums(fact: DataFrame, markets: DataFrame, level: str) -> DataFrame:
 
     x sums the country's exports to the market's partners, m its imports
     from them; both are raw sums (NULL when no row), partners pooled before
-    any difference is taken. One tagged union and one grouped sum.
+    any difference is taken. Each bilateral sum is seen from both ends (an
+    export of its exporter, an import of its importer), joined once to the
+    markets by (country, partner) and summed once.
     """
     sums = _bilateral_sums(fact, level)
-    out_side = (sums.join(markets, (sums.exporter == markets.country) & (sums.importer == markets.partner))
-                .select("year", "country", "market", "product",
-                        F.col("value").alias("x"), F.lit(None).cast("double").alias("m")))
-    in_side = (sums.join(markets, (sums.importer == markets.country) & (sums.exporter == markets.partner))
-               .select("year", "country", "market", "product",
-                       F.lit(None).cast("double").alias("x"), F.col("value").alias("m")))
-    return (out_side.unionByName(in_side)
+    none = F.lit(None).cast("double")
+    ends = F.array(
+        F.struct(F.col("exporter").alias("country"), F.col("importer").alias("partner"),
+                 F.col("value").alias("x"), none.alias("m")),
+        F.struct(F.col("importer").alias("country"), F.col("exporter").alias("partner"),
+                 none.alias("x"), F.col("value").alias("m")))
+    seen = sums.select("year", "product", F.explode(ends).alias("_e")).select("year", "product", "_e.*")
+    return (seen.join(markets, ["country", "partner"])
             .groupBy("year", "country", "market", "product")
             .agg(F.sum("x").alias("x"), F.sum("m").alias("m")))
 
