@@ -174,9 +174,13 @@ def rebuild_star_year(spark: SparkSession, source_dir: str, out_dir: str | None
     partition overwrite computed from the landed rows, so a rerun after a
     stop at any point gives the same content without duplicates. Builds
     the whole star first when none exists. Returns row counts and value
-    totals of the rebuilt year, read back from the stored tables.
+    totals of the rebuilt year, read back from the stored tables. Like the
+    full build, it stops before writing when a member lacks exactly one
+    country code.
     """
     d = TradeData(spark, source_dir)
+    quality.require_empty(quality.check_members(d.country_codes, d.members),
+                          "members without exactly one country code")
     out = (out_dir or d.output_dir("star")).rstrip("/")
     if not _star_exists(spark, out):
         build_star_schema(spark, source_dir, out)
