@@ -59,3 +59,28 @@ def test_lookup_csv_is_sorted_and_round_trips(spark, scratch):
     assert diff_rows(rows_of_spark(lookup), rows_of_spark(TradeData(spark, src).tech_lookup)) == []
     dim = spark.read.option("header", True).csv(f"{scratch}/tech/dim_tech")
     assert [r["tech_code"] for r in dim.collect()] == sorted(r["tech_code"] for r in dim.collect())
+
+
+def test_stored_star_serves_the_indicators(spark, scratch):
+    from tradelens.operators import dims, indicators, technology as tech_ops
+    from tradelens.plans import build as build_plans
+    from tradelens.sources import load_star
+    src = data_dir("sf0.01")
+    build_plans.build_star_schema(spark, src, f"{scratch}/star")
+    technology.build_tech_lookup(spark, src, f"{scratch}/tech")
+    build_plans.build_dim_hs2(spark, src, f"{scratch}/hs2")
+    star = load_star(spark, f"{scratch}/star", f"{scratch}/tech", f"{scratch}/hs2")
+    assert {"fact_hs6", "world_exports", "world_imports", "world_totals", "dim_country", "dim_product",
+            "lookup_hs6_tech", "dim_tech", "dim_hs2"} <= set(star)
+    assert star["world_exports"].where("hs2 is null").count() == 0
+    d = TradeData(spark, src)
+    from_star = indicators.rca(star["world_exports"], star["world_totals"])
+    assert diff_rows(rows_of_spark(from_star), rows_of_spark(indicators.rca_from_flows(d.flows, d.dim_country))) == []
+    markets = dims.market_members(d.members)
+    share = indicators.market_share(star["fact_hs6"], star["world_imports"], markets)
+    assert diff_rows(rows_of_spark(share.select(*sorted(share.columns))),
+                     rows_of_spark(indicators.market_share_from_flows(d.flows, d.dim_country)
+                                   .select(*sorted(share.columns)))) == []
+    enriched = tech_ops.enrich_fact(star["fact_hs6"].select(*d.fact.columns), star["lookup_hs6_tech"],
+                                    star["dim_tech"])
+    assert enriched.count() == d.fact.count()

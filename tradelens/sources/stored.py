@@ -53,3 +53,32 @@ def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if "year" in df.columns:
         df = df.withColumn("year", df["year"].cast("int"))
     return df
+
+
+def load_star(spark: SparkSession, star_dir: str, lookup_dir: str | None = None,
+              chapters_dir: str | None = None) -> dict[str, DataFrame]:
+    """The stored star as named tables, the way the analysis layer reads it.
+
+    Returns fact_hs6, world_exports, world_imports and world_totals (the
+    three world tables with ``hs2`` attached), dim_country and dim_product;
+    with ``lookup_dir`` (as written by the technology build) also
+    lookup_hs6_tech and dim_tech, and with ``chapters_dir`` dim_hs2. Codes
+    are read as text; year filters on any fact prune its year folders.
+    """
+    from pyspark.sql import functions as F
+
+    root = star_dir.rstrip("/")
+    tables = {name: read_star_table(spark, root, name) for name in STAR_FACTS}
+    for name in ("world_exports", "world_imports", "world_totals"):
+        tables[name] = tables[name].withColumn("hs2", F.substring("hs6", 1, 2))
+    tables["dim_country"] = spark.read.parquet(f"{root}/dim_country")
+    tables["dim_product"] = spark.read.parquet(f"{root}/dim_product")
+    if lookup_dir:
+        look = lookup_dir.rstrip("/")
+        tables["lookup_hs6_tech"] = read_csv_table(spark, f"{look}/lookup_hs6_tech",
+                                                   "hs6 string, sitc3 string, tech_code string")
+        tables["dim_tech"] = read_csv_table(spark, f"{look}/dim_tech",
+                                            "tech_code string, label_en string, tier string, tier_rank int")
+    if chapters_dir:
+        tables["dim_hs2"] = read_csv_table(spark, chapters_dir, "hs2 string, desc_en string")
+    return tables
