@@ -54,3 +54,16 @@ def grid(left: DataFrame, right: DataFrame) -> DataFrame:
 def sum_value(col: str = "value", alias: str = "value") -> Column:
     """Sum of a value column with NULL read as 0."""
     return F.sum(value_or_zero(col)).alias(alias)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    For derived lookups whose size Spark cannot estimate (a join's estimate
+    is the product of its inputs): the check reads at most ``max_rows + 1``
+    rows; beyond the bound the table is returned unmarked and the planner
+    picks a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

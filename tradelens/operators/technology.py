@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import TIERS_BY_CODE, chapter, pad_code, tier_rank, trim_ws
 from tradelens.functions.bands import UNCLASSIFIED
-from tradelens.operators.common import by_side
+from tradelens.operators.common import bounded_broadcast, by_side
 
 #: A heading opens a category: 'LDC', two digits, white space, a label.
 HEADING_PATTERN = r"(?U)^\s*(LDC[0-9]{2})\s+(\S.*?)\s*$"
@@ -103,11 +103,22 @@ def tech_lookup(concordance: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.select("hs6", "sitc3", F.coalesce("_tc", F.lit(FALLBACK_CATEGORY)).alias("tech_code"))
 
 
+#: Most rows a product lookup can hold: six-digit codes of one nomenclature
+#: number in the thousands, so a lookup within this bound is broadcast.
+LOOKUP_MAX_ROWS = 100_000
+
+
 def enrich_fact(fact: DataFrame, lookup: DataFrame, tech: DataFrame) -> DataFrame:
-    """Fact rows with hs2, tech_code (by full hs6) and tier ('Unclassified' when unknown)."""
+    """Fact rows with hs2, tech_code (by full hs6) and tier ('Unclassified' when unknown).
+
+    The lookup and category tables are broadcast after a size check, so the
+    fact is enriched where it lies, without a shuffle.
+    """
+    codes = bounded_broadcast(lookup.select("hs6", "tech_code"), LOOKUP_MAX_ROWS)
+    tiers = bounded_broadcast(tech.select("tech_code", "tier"), LOOKUP_MAX_ROWS)
     return (fact.withColumn("hs2", chapter("hs6"))
-            .join(lookup.select("hs6", "tech_code"), "hs6", "left")
-            .join(tech.select("tech_code", "tier"), "tech_code", "left")
+            .join(codes, "hs6", "left")
+            .join(tiers, "tech_code", "left")
             .select("year", "exporter", "importer", "hs6", "value", "qty", "hs2", "tech_code",
                     F.coalesce("tier", F.lit(UNCLASSIFIED)).alias("tier")))
 
