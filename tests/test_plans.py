@@ -46,3 +46,17 @@ def test_flow_table_is_read_at_most_once(spark, sf001, static_plans, name):
     import re
     plan = plan_of(job(name)(spark, sf001))
     assert len(re.findall(r"FileScan parquet [^\n]*trade_flows", plan)) <= 1
+
+
+def test_fact_is_never_shuffled_for_a_join(spark, sf001, static_plans):
+    from tradelens.plans.inputs import TradeData
+    d = TradeData(spark, sf001)
+    for df in (d.fact, d.enriched_fact):
+        assert "SortMergeJoin" not in plan_of(df)
+
+
+def test_oversized_lookup_is_not_broadcast(spark):
+    from tradelens.operators.common import bounded_broadcast
+    df = spark.range(10)
+    assert "broadcast" in bounded_broadcast(df, 10)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in bounded_broadcast(df, 9)._jdf.queryExecution().analyzed().toString().lower()
