@@ -157,3 +157,28 @@ def test_concentration_profile_uniform_basket(spark):
     assert got["exporter"]["n_equivalent"] == pytest.approx(4.0)
     assert got["exporter"]["band"] == "high"
     assert got["importer"]["n_products"] == 4
+
+
+def test_member_market_share_series_by_hand(spark):
+    # members A, B, C carry codes 1, 2, 3; code 9 is a non-member exporter
+    dim = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "country_code int, iso3 string")
+    flows = spark.createDataFrame([
+        (2020, 1, 2, "010101", 10.0), (2020, 1, 2, "020202", 5.0), (2020, 1, 3, "010101", None),
+        (2020, 9, 2, "010101", 20.0), (2020, 2, 1, "010101", 4.0), (2020, 3, 1, "030303", 6.0),
+        (2020, 1, 1, "010101", 100.0),  # a member reporting trade with itself
+        (2021, 1, 2, "010101", 30.0),
+        (2023, 1, 2, "010101", 10.0), (2023, 9, 2, "010101", 10.0),
+    ], "year int, exporter_code int, importer_code int, hs6 string, value double")
+    out = {(r["year"], r["country"]): r for r in indicators.member_market_share_series(flows, dim).collect()}
+    assert set(out) == {(2020, "A"), (2020, "B"), (2020, "C"), (2021, "A"), (2023, "A")}
+    # imports 2020: A 110 (self-flow included), B 35, C 0
+    assert out[(2020, "A")]["exported"] == 15.0 and out[(2020, "A")]["market_imports"] == 35.0
+    assert out[(2020, "B")]["market_imports"] == 110.0
+    assert out[(2020, "C")]["market_imports"] == 145.0
+    assert out[(2020, "C")]["share_pct"] == pytest.approx(6 / 145 * 100)
+    assert out[(2020, "A")]["share_change_pp"] is None
+    assert out[(2021, "A")]["share_pct"] == pytest.approx(100.0)
+    assert out[(2021, "A")]["share_change_pp"] == pytest.approx(100.0 - 15 / 35 * 100)
+    # 2022 has no share, so 2023 has no change
+    assert out[(2023, "A")]["share_pct"] == pytest.approx(50.0)
+    assert out[(2023, "A")]["share_change_pp"] is None

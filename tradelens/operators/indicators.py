@@ -184,6 +184,31 @@ def market_share_from_cube(cube: DataFrame, level: str = "hs2", single: bool = T
     return market_share_from_importer_sums(sums, single, bloc)
 
 
+def member_market_share_series(flows: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each member's whole-basket share of the rest of the bloc's imports, per year.
+
+    Every product is pooled into one basket, so this is :func:`market_share`
+    for the rest-of-bloc market at the coarsest level: exported sums the
+    member's fact exports to the other members (rows only where above 0),
+    market_imports the other members' world imports (NULL unless above 0).
+    share_change_pp is the change in share_pct from the previous calendar
+    year, NULL when that year has no share.
+
+    The flows are aggregated once to year x exporter x importer; everything
+    after that is bounded by members squared times years.
+    """
+    sums = (flows.join(member_codes(dim, "importer"), "importer_code")
+            .join(member_codes(dim, "exporter"), "exporter_code", "left")
+            .groupBy("year", "exporter", "importer", F.lit("").alias("product"))
+            .agg(sum_value()))
+    shares = market_share_from_importer_sums(sums, single=False, bloc=True)
+    previous = F.lag("share_pct").over(Window.partitionBy("country").orderBy("year"))
+    previous_year = F.lag("year").over(Window.partitionBy("country").orderBy("year"))
+    change = F.when(previous_year == F.col("year") - 1, F.col("share_pct") - previous)
+    return shares.select("year", "country", "exported", "market_imports", "share_pct",
+                         change.alias("share_change_pp"))
+
+
 def rca_advantage_count(rca_rows: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Relevant products (x_share >= min_share) and those with rca strictly above 1."""
     relevant = F.col("x_share") >= min_share

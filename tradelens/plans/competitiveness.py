@@ -32,6 +32,12 @@ def market_share_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.market_share_from_flows(d.flows, d.dim_country, "hs6")
 
 
+def member_market_share_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member's whole-basket share of the rest of the bloc's imports, per year."""
+    d = TradeData(spark, source_dir)
+    return indicators.member_market_share_series(d.flows, d.dim_country)
+
+
 def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
     """The chapters with the highest market share per member, market and year."""
     return rankings.top_market_share(market_share(spark, source_dir), k)
