@@ -63,3 +63,48 @@ def test_lookup_falls_back_and_enrichment_marks_unknown(spark):
     enriched = {r["hs6"]: (r["hs2"], r["tech_code"], r["tier"])
                 for r in technology.enrich_fact(fact, lookup, tech).collect()}
     assert enriched == {"010101": ("01", "LDC01", "Primary"), "040404": ("04", None, "Unclassified")}
+
+
+def _latest_heading_pairs(rows):
+    """Brute force: walk each document in line order, carrying the latest heading."""
+    import re
+    # Java's (?U) flag is the default for Python string patterns
+    heading = re.compile(technology.HEADING_PATTERN.removeprefix("(?U)"))
+    group = re.compile(technology.GROUP_PATTERN.removeprefix("(?U)"))
+    by_doc = {}
+    for doc, line_no, text in rows:
+        by_doc.setdefault(doc, {}).setdefault(line_no, text)
+    pairs = set()
+    for doc, doc_lines in by_doc.items():
+        current = None
+        for line_no in sorted(doc_lines):
+            text = doc_lines[line_no]
+            h, g = heading.match(text), group.match(text)
+            if h:
+                current = h.group(1)
+            if g and current:
+                pairs.add((doc, g.group(1), current))
+    return pairs
+
+
+def test_blocked_heading_scan_equals_a_sequential_walk(spark):
+    import random
+    rng = random.Random(7)
+    texts = ["LDC0{} label", "0{}1 group", "1{}2 other", "Page {}", "{}", "  0{}5   spaced  "]
+    rows, seen = [], set()
+    for doc in ("a", "b", "c"):
+        line_no = 0
+        for _ in range(60):
+            line_no += rng.choice([1, 1, 2, 5])  # gaps in the numbering
+            text = rng.choice(texts).format(rng.randint(1, 9))
+            rows.append((doc, line_no, text))
+            if rng.random() < 0.1:  # an exact repeated line
+                rows.append((doc, line_no, text))
+    rows.append(("a", 0, "004 before any heading"))
+    frame = spark.createDataFrame(rows, "doc string, line_no long, line string")
+    want = _latest_heading_pairs(rows)
+    assert want
+    for block in (1, 2, 3, 7, technology.SCAN_BLOCK_LINES):
+        got = {(r["doc"], r["sitc_group"], r["tech_code"])
+               for r in technology.parse_hierarchy(frame, block_lines=block).collect()}
+        assert got == want, block

@@ -44,21 +44,40 @@ def heading_lines(lines: DataFrame) -> DataFrame:
                     F.regexp_extract("line", HEADING_PATTERN, 2).alias("label")))
 
 
-def parse_hierarchy(lines: DataFrame) -> DataFrame:
+#: Lines per block of the heading scan: no window holds more lines than this.
+SCAN_BLOCK_LINES = 4096
+
+
+def parse_hierarchy(lines: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> DataFrame:
     """SITC group to category pairs: doc, sitc_group, tech_code (distinct).
 
     A group line belongs to the latest heading before it in the same
     document; group lines before any heading and other lines are ignored.
-    The document is fixed-size reference text, so one window per document
-    is bounded.
+
+    The latest heading is found in two levels so that no task holds a whole
+    document: lines are cut into blocks of ``block_lines`` by line number;
+    each block's last heading comes from a grouped aggregate, a window over
+    the block summaries (one row per block) carries it into later blocks,
+    and a window within each block fills its lines.
     """
-    distinct = _distinct_lines(lines)
     heading = F.when(F.col("line").rlike(HEADING_PATTERN), F.regexp_extract("line", HEADING_PATTERN, 1))
     group = F.when(F.col("line").rlike(GROUP_PATTERN), F.regexp_extract("line", GROUP_PATTERN, 1))
-    w = (Window.partitionBy("doc").orderBy("line_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = distinct.select("doc", "line_no", heading.alias("_h"), group.alias("sitc_group"))
-    return (tagged.withColumn("tech_code", F.last("_h", ignorenulls=True).over(w))
+    tagged = _distinct_lines(lines).select(
+        "doc", "line_no", F.floor(F.col("line_no") / block_lines).alias("_block"),
+        heading.alias("_h"), group.alias("sitc_group"))
+    # level 1: the last heading of every block (NULL where the block has none)
+    last_heading = F.max(F.when(F.col("_h").isNotNull(), F.struct("line_no", "_h")))["_h"]
+    blocks = tagged.groupBy("doc", "_block").agg(last_heading.alias("_last"))
+    # level 2: the latest heading of the blocks before each block
+    earlier = Window.partitionBy("doc").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(F.col("doc").alias("_doc"), F.col("_block").alias("_b"),
+                            F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    # level 3: within each block, its own latest heading, else the carried one
+    within = (Window.partitionBy("doc", "_block").orderBy("line_no")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = tagged.join(carried, F.col("doc").eqNullSafe(F.col("_doc")) & F.col("_block").eqNullSafe(F.col("_b")))
+    tech_code = F.coalesce(F.last("_h", ignorenulls=True).over(within), F.col("_carry"))
+    return (joined.withColumn("tech_code", tech_code)
             .where(F.col("sitc_group").isNotNull() & F.col("tech_code").isNotNull())
             .select("doc", "sitc_group", "tech_code").distinct())
 
