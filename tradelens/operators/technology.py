@@ -58,7 +58,8 @@ def parse_hierarchy(lines: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> Da
     document: lines are cut into blocks of ``block_lines`` by line number;
     each block's last heading comes from a grouped aggregate, a window over
     the block summaries (one row per block) carries it into later blocks,
-    and a window within each block fills its lines.
+    and a window within each block, led by the carried heading, fills its
+    lines. No join is needed.
     """
     heading = F.when(F.col("line").rlike(HEADING_PATTERN), F.regexp_extract("line", HEADING_PATTERN, 1))
     group = F.when(F.col("line").rlike(GROUP_PATTERN), F.regexp_extract("line", GROUP_PATTERN, 1))
@@ -70,14 +71,16 @@ def parse_hierarchy(lines: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> Da
     blocks = tagged.groupBy("doc", "_block").agg(last_heading.alias("_last"))
     # level 2: the latest heading of the blocks before each block
     earlier = Window.partitionBy("doc").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select(F.col("doc").alias("_doc"), F.col("_block").alias("_b"),
-                            F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    # level 3: within each block, its own latest heading, else the carried one
-    within = (Window.partitionBy("doc", "_block").orderBy("line_no")
+    carried = blocks.select("doc", "_block", F.lit(0).alias("_order"), F.lit(None).cast("long").alias("line_no"),
+                            F.last("_last", ignorenulls=True).over(earlier).alias("_h"),
+                            F.lit(None).cast("string").alias("sitc_group"))
+    # level 3: the carried heading leads its block as a marker row; a window
+    # within the block then finds each line's latest heading
+    within = (Window.partitionBy("doc", "_block").orderBy("_order", "line_no")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = tagged.join(carried, F.col("doc").eqNullSafe(F.col("_doc")) & F.col("_block").eqNullSafe(F.col("_b")))
-    tech_code = F.coalesce(F.last("_h", ignorenulls=True).over(within), F.col("_carry"))
-    return (joined.withColumn("tech_code", tech_code)
+    rows = tagged.select("doc", "_block", F.lit(1).alias("_order"), "line_no", "_h", "sitc_group")
+    return (rows.unionByName(carried)
+            .withColumn("tech_code", F.last("_h", ignorenulls=True).over(within))
             .where(F.col("sitc_group").isNotNull() & F.col("tech_code").isNotNull())
             .select("doc", "sitc_group", "tech_code").distinct())
 
