@@ -5,7 +5,13 @@ alone. A line is the set of its words. Words are ordered from rare to frequent;
 two lines of Jaccard similarity ``t`` must then share one of the first
 ``n - ceil(t * n) + 1`` words of each (prefix filter), have lengths within a
 factor ``t`` (length filter) and enough words left after the shared one
-(positional filter). What passes is verified on the whole sets.
+(positional filter). Each line also carries a 64-bit map of its words: no more
+bits of two maps differ than words of the lines. What passes all of this is
+verified on the whole sets.
+
+Many variants of one line are not paired with each other: lines are first held
+against their neighbours in order of length, and only those that have found no
+earlier line are then joined with all others.
 
 Lines are ordered by doc_id, nulls last, then by place in their text. A line
 goes if an equal or similar line comes before it, kept or not. Lines of fewer
@@ -45,13 +51,13 @@ def _words(line: Column) -> Column:
 
 
 def word_classes(docs: DataFrame) -> Column:
-    """Frequency class of every word counter, as one binary literal of fixed size."""
+    """Frequency class of every word counter, as a constant array of fixed size."""
     words = docs.select(F.explode(F.split("text", _SPACE)).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).cast("int").alias("counter")).count().toArrow()
-    classes = bytearray(b"\x01" * COUNTERS)
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count().toArrow()
+    classes = [0] * COUNTERS
     for counter, n in zip(counts["counter"].to_pylist(), counts["count"].to_pylist(), strict=True):
-        classes[counter] = 1 + n.bit_length()
-    return F.lit(classes)
+        classes[counter] = n.bit_length()
+    return F.split(F.lit(" ".join(map(str, classes))), " ").cast("array<bigint>")
 
 
 def distinct_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -60,8 +66,7 @@ def distinct_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
 
     def rank(word: Column) -> Column:
         hashed = F.xxhash64(word)
-        counter = F.pmod(hashed, F.lit(COUNTERS)).cast("int")
-        frequency = F.ascii(F.substring(classes, counter + 1, F.lit(1)).cast("string")).cast("bigint")
+        frequency = F.get(classes, F.pmod(hashed, F.lit(COUNTERS)).cast("int"))
         rarity = F.shiftleft(frequency, 6) + (63 - F.least(F.length(word), F.lit(63)))
         return F.shiftleft(rarity, 48) + F.shiftrightunsigned(hashed, 16)
 
@@ -71,44 +76,52 @@ def distinct_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
     lines = firsts.select("h1", "h2", F.col("first.place").alias("place"), ranks.alias("ranks")).withColumn("n", F.size("ranks"))
     prefix = F.slice("ranks", F.lit(1), F.col("n") - F.ceil(similarity * F.col("n")).cast("int") + 1)
     words = F.transform("ranks", lambda r: (r.bitwiseAND(0xFFFFFFFF) - 0x80000000).cast("int"))
+    bit = lambda bits, r: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), r.bitwiseAND(63).cast("int")))
     return lines.select("h1", "h2", "place", "n", words.alias("words"),
-                        F.when(F.col("n") >= least_words, prefix).alias("prefix"))
+                        F.when(F.col("n") >= least_words, prefix).alias("prefix"),
+                        F.aggregate("ranks", F.lit(0).cast("bigint"), bit).alias("bits"))
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of ``id`` in ``lines`` whose word sets have at least the given similarity."""
-    rows = lines.select("id", "n", F.posexplode("prefix").alias("i", "word"))
+def _passes(x: dict[str, Column], y: dict[str, Column], similarity: float) -> Column:
+    """Whether two lines with a common prefix word can still reach the similarity."""
+    both = x["n"] + y["n"]
+    differ = F.bit_count(x["bits"].bitwiseXOR(y["bits"])) * (1 + similarity) <= (1 - similarity) * both + 1e-9
+    left = F.least(x["n"] - x["i"], y["n"] - y["i"]) * (1 + similarity) >= similarity * both - 1e-9
+    return (F.least(x["n"], y["n"]) >= similarity * F.greatest(x["n"], y["n"])) & left & differ
 
-    def passes(n: Column, i: Column, m: Column, j: Column) -> Column:
-        shared = F.ceil(similarity / (1 + similarity) * (n + m))
-        return (F.least(n, m) >= similarity * F.greatest(n, m)) & (F.least(n - i, m - j) >= shared)
 
-    by_length = Window.partitionBy("word").orderBy("n", "id")
-    grouped = rows.select("*", F.row_number().over(by_length).alias("place"),
-                          F.collect_list(F.struct("id", "n", "i")).over(by_length.rowsBetween(-NEIGHBOURS, -1)).alias("near"))
-    close = (grouped.select("id", F.explode(F.filter("near", lambda o: passes(F.col("n"), F.col("i"), o["n"], o["i"]))).alias("o"))
-             .select("id", F.col("o.id").alias("other")))
-    far = grouped.drop("near")
-    left, right = far.where(F.col("place") > NEIGHBOURS + 1).alias("x"), far.alias("y")
-    rest = left.join(right, (F.col("x.word") == F.col("y.word")) & (F.col("y.place") < F.col("x.place") - NEIGHBOURS)
-                     & passes(F.col("x.n"), F.col("x.i"), F.col("y.n"), F.col("y.i"))).select("x.id", F.col("y.id").alias("other"))
-    pairs = (close.union(rest).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    sets = lines.select("id", "words")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("words").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("words").alias("y")), "b"))
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The later line of each pair (id, other) that is similar enough, as ``id``."""
+    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    side = lambda name, words, place: lines.select(F.col("id").alias(name), F.col("words").alias(words), F.col("place").alias(place))
+    both = pairs.join(side("a", "x", "p"), "a").join(side("b", "y", "q"), "b")
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return (both.where(shared >= similarity * (F.size("x") + F.size("y") - shared))
+            .select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct())
+
+
+def later_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``id`` of every line with a similar line before it, in order of ``place``."""
+    fields = ("id", "n", "bits", "i")
+    rows = lines.select("id", "n", "bits", F.posexplode("prefix").alias("i", "word"))
+    near = Window.partitionBy("word").orderBy("n", "id").rowsBetween(-NEIGHBOURS, -1)
+    own = {name: F.col(name) for name in fields}
+    close = (rows.withColumn("near", F.collect_list(F.struct(*fields)).over(near))
+             .select("id", F.explode(F.filter("near", lambda o: _passes(own, {k: o[k] for k in fields}, similarity))).alias("o"))
+             .select("id", F.col("o.id").alias("other")))
+    found = _verified(close, lines, similarity).checkpoint()
+    x = lines.join(found, "id", "left_anti").select("id", "n", "bits", F.posexplode("prefix").alias("i", "word")).alias("x")
+    sides = [{name: F.col(f"{side}.{name}") for name in fields} for side in ("x", "y")]
+    rest = x.join(rows.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.id") != F.col("y.id"))
+                  & _passes(*sides, similarity)).select("x.id", F.col("y.id").alias("other"))
+    return found.union(_verified(rest, lines, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, text, lines): the numbers, from 0, of the lines to remove; ``text`` is the text's hash."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = (distinct_lines(docs, similarity, least_words).withColumn("id", F.monotonically_increasing_id())).checkpoint()
-    pairs = similar_lines(lines, similarity)
-    places = lines.select("id", "place")
-    later = (pairs.join(places.select(F.col("id").alias("a"), F.col("place").alias("p")), "a")
-             .join(places.select(F.col("id").alias("b"), F.col("place").alias("q")), "b")
-             .select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct())
+    later = later_lines(lines, similarity)
     judged = (lines.where(F.col("n") >= least_words).select("id", "h1", "h2", F.col("place").alias("first"))
               .join(later.withColumn("similar", F.lit(True)), "id", "left").drop("id"))
     gone = (_lines(docs).select("place", *_line_key(F.col("line"))).join(judged, ["h1", "h2"])
