@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Keys that the ranges are cut from, by lowest hash.
+#: Keys that the ranges are cut from, about; a fixed share of all by hash.
 SAMPLE_KEYS = 10_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -92,7 +92,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = "all
         "row", F.when(F.col("row.host") == "", "").otherwise(F.array_join(labels, "")).alias("key"),
         F.col("row.path").alias("path"), F.xxhash64("row").alias("salt"))
     # Equal URLs lie apart by their salt, so one frequent URL fills several ranges.
-    sample = keyed.select("key", "salt").orderBy(F.xxhash64("salt")).limit(SAMPLE_KEYS).collect()
+    share = int(min(1.0, SAMPLE_KEYS / max(1, pages.count())) * 1_000_000_000)
+    sample = keyed.select("key", "salt").where(F.pmod(F.xxhash64("salt"), F.lit(1_000_000_000)) < share).collect()
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = sorted((r["key"], r["salt"]) for r in sample)
     cuts = [ordered[len(ordered) * k // parts] for k in range(1, parts)] if ordered else []
