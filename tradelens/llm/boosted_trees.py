@@ -33,6 +33,14 @@ class TreeModel:
         return 1 / (1 + np.exp(-total))
 
 
+def _cuts(column: np.ndarray, bins: int) -> np.ndarray:
+    """At most ``bins - 1`` cuts near the quantiles, each halfway between two values of the column."""
+    values = np.unique(column)
+    halfway = (values[1:] + values[:-1]) / 2
+    at = np.searchsorted(values, np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1]))
+    return halfway[np.unique(np.minimum(at, len(halfway) - 1))] if len(halfway) else halfway
+
+
 def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rate: float = 0.15,
               bins: int = 64, penalty: float = 1.0, least_weight: float = 2.0) -> TreeModel:
     """Fit with logistic loss; without both classes the model is a constant."""
@@ -42,7 +50,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rat
     start = float(np.log(share / (1 - share)))
     if not len(y) or y.min() == y.max():
         return TreeModel(np.zeros((0, inner), np.int64), np.zeros((0, inner)), np.zeros((0, inner + 1)), start)
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in x.T]
+    cuts = [_cuts(column, bins) for column in x.T]
     binned = np.stack([np.searchsorted(c, column, side="left") for c, column in zip(cuts, x.T, strict=True)], 1)
     offset = binned + np.arange(n_features) * bins
     total = np.full(len(y), start)
