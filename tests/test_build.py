@@ -84,3 +84,20 @@ def test_stored_star_serves_the_indicators(spark, scratch):
     enriched = tech_ops.enrich_fact(star["fact_hs6"].select(*d.fact.columns), star["lookup_hs6_tech"],
                                     star["dim_tech"])
     assert enriched.count() == d.fact.count()
+
+
+def test_rebuild_leaves_no_rows_of_a_withdrawn_year(spark, scratch):
+    from tradelens.sources import LANDED_SCHEMAS
+    src, out, fewer = data_dir("sf0.001"), f"{scratch}/star", f"{scratch}/fewer"
+    build.build_star_schema(spark, src, out)
+    others = {n: snapshot(spark, out, n) for n in STAR_FACTS}
+    for name in LANDED_SCHEMAS:
+        table = spark.read.parquet(f"{src}/{name}.parquet")
+        if name == "trade_flows":
+            table = table.where(~F.col("file_name").contains("_y2019"))
+        table.write.parquet(f"{fewer}/{name}.parquet")
+    got = {r[0]: r[1:] for r in build.rebuild_star_year(spark, fewer, out, year=2019).collect()}
+    assert got == {n: (0, 0.0) for n in STAR_FACTS}
+    for n in STAR_FACTS:
+        assert read_star_table(spark, out, n).where("year = 2019").isEmpty()
+        assert others[n][1] and not read_star_table(spark, out, n).where("year = 2018").isEmpty()

@@ -182,3 +182,13 @@ def test_member_market_share_series_by_hand(spark):
     # 2022 has no share, so 2023 has no change
     assert out[(2023, "A")]["share_pct"] == pytest.approx(50.0)
     assert out[(2023, "A")]["share_change_pp"] is None
+
+
+def test_sole_supplier_has_exactly_the_whole_market(spark):
+    from tradelens.operators.indicators import market_share_from_importer_sums
+    # AAA alone supplies both products; its own large imports must not blur the rest of the bloc's.
+    rows = [(2020, "AAA", "BBB", "01", 0.1), (2020, "AAA", "CCC", "01", 0.2), (2020, None, "AAA", "01", 98765432109.7),
+            (2020, "AAA", "BBB", "02", 1234.3), (2020, "BBB", "AAA", "02", 7654321098.9)]
+    sums = spark.createDataFrame(rows, "year int, exporter string, importer string, product string, value double")
+    shares = market_share_from_importer_sums(sums, single=False).where("country = 'AAA'").collect()
+    assert {r["product"]: r["share_pct"] for r in shares} == {"01": 100.0, "02": 100.0}

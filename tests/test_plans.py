@@ -60,3 +60,18 @@ def test_oversized_lookup_is_not_broadcast(spark):
     df = spark.range(10)
     assert "broadcast" in bounded_broadcast(df, 10)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in bounded_broadcast(df, 9)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_large_flows_are_not_shuffled_by_country(spark, sf001, scratch, static_plans):
+    from tradelens.plans.inputs import TradeData
+    for name in ("country_codes", "bloc_members", "product_codes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(8).write.parquet(f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{sf001}/trade_flows.parquet").write.parquet(f"{scratch}/trade_flows.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # the flow table is larger
+    try:
+        d = TradeData(spark, scratch)
+        for df in (d.fact, d.world_exports, job("rca")(spark, scratch), job("market_share")(spark, scratch)):
+            assert "hashpartitioning(exporter_code" not in plan_of(df) and "hashpartitioning(importer_code" not in plan_of(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -64,3 +64,19 @@ def test_intra_bloc_fact_appends_exactly_once(spark, scratch, landed):
     assert got == [(2020, "AAA", "BBB", "010121", 1000.0, 2.0), (2020, "AAA", "BBB", "010121", 1000.0, 2.0),
                    (2020, "BBB", "AAA", "010121", 500.0, 1.5)]
     assert os.path.isdir(f"{scratch}/table/_spark_metadata")
+
+
+def test_merge_recovers_from_a_stop_between_delete_and_move(spark, scratch):
+    from tradelens.streaming.flows import WORLD_EXPORT_KEYS, merge_by_key
+    table, staging = f"{scratch}/table", f"{scratch}/staging"
+    batch = lambda *rows: spark.createDataFrame(rows, "year int, exporter string, hs6 string, value double")
+    merge_by_key(spark, batch((2020, "AAA", "010101", 1.0), (2020, "BBB", "010101", 2.0)), table, WORLD_EXPORT_KEYS, staging, 0)
+    changed = batch((2020, "AAA", "010101", 5.0))
+    merge_by_key(spark, changed, table, WORLD_EXPORT_KEYS, staging, 1)
+    os.rename(f"{table}/year=2020", f"{scratch}/lost")  # the state after the old folder went and before the new one came
+    merge_by_key(spark, changed, table, WORLD_EXPORT_KEYS, staging, 1)
+    got = sorted((r["exporter"], r["value"]) for r in read_star_table(spark, table, "").collect())
+    assert got == [("AAA", 5.0), ("BBB", 2.0)]
+    for batch_id in range(2, 6):
+        merge_by_key(spark, changed, table, WORLD_EXPORT_KEYS, staging, batch_id)
+    assert sorted(os.listdir(staging)) == ["0", "1"]

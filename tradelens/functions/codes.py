@@ -61,4 +61,4 @@ def trim_ws(text: Column | str) -> Column:
 
 def is_ascii_digits(text: Column | str, min_len: int, max_len: int) -> Column:
     """True when the text is ``min_len`` to ``max_len`` ASCII digits."""
-    return as_col(text).rlike(rf"^[0-9]{{{min_len},{max_len}}}$")
+    return as_col(text).rlike(rf"^[0-9]{{{min_len},{max_len}}}\z")

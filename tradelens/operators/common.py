@@ -48,7 +48,7 @@ def grid(left: DataFrame, right: DataFrame) -> DataFrame:
     member, member by year, flow by year) and both sides are small,
     fixed-size dimensions, never trade rows.
     """
-    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    return left.crossJoin(right)
 
 
 def sum_value(col: str = "value", alias: str = "value") -> Column:

@@ -29,6 +29,18 @@ def dim_country(country_codes: DataFrame, members: DataFrame) -> DataFrame:
     return cc.join(m, "iso3").select("country_code", "iso3", "name", "lat", "lon", "accession")
 
 
+def member_map(country_codes: DataFrame, members: DataFrame) -> DataFrame:
+    """Country codes of the members: country_code, iso3.
+
+    A semi join keeps Spark's size estimate at that of the country table, so
+    joins of flows with this map broadcast it instead of shuffling the flows
+    by country.
+    """
+    codes = country_codes.select(F.col("country_code").cast("int").alias("country_code"),
+                                 F.col("country_iso3").alias("iso3"))
+    return codes.join(members.select("iso3"), "iso3", "left_semi").select("country_code", "iso3")
+
+
 def member_codes(dim: DataFrame, role: str) -> DataFrame:
     """The code-to-iso3 map of the dimension, renamed for one end of a flow."""
     return dim.select(F.col("country_code").alias(f"{role}_code"), F.col("iso3").alias(role))
@@ -86,14 +98,14 @@ def label_products(fact: DataFrame, products: DataFrame, chapters: DataFrame,
     The label is the first ``width`` characters of 'code - description';
     NULL without a description. With several descriptions the smallest wins.
     """
-    codes6 = fact.select(F.col("hs6").alias("code")).distinct()
-    desc6 = products.groupBy(F.col("hs6").alias("code")).agg(F.min("desc_en").alias("desc"))
-    codes2 = codes6.select(chapter("code").alias("code")).distinct()
-    desc2 = chapters.groupBy(F.col("hs2").alias("code")).agg(F.min("desc_en").alias("desc"))
+    levels = F.array(F.struct(F.lit("hs6").alias("level"), F.col("hs6").alias("code")),
+                     F.struct(F.lit("hs2").alias("level"), chapter("hs6").alias("code")))
+    codes = fact.select(F.explode(levels).alias("l")).select("l.level", "l.code").distinct()
+    texts = (products.select(F.lit("hs6").alias("level"), F.col("hs6").alias("code"), "desc_en")
+             .unionByName(chapters.select(F.lit("hs2").alias("level"), F.col("hs2").alias("code"), "desc_en"))
+             .groupBy("level", "code").agg(F.min("desc_en").alias("desc")))
     label = F.substring(F.concat(F.col("code"), F.lit(" - "), F.col("desc")), 1, width)
-    hs6 = codes6.join(desc6, "code", "left").select(F.lit("hs6").alias("level"), "code", label.alias("label"))
-    hs2 = codes2.join(desc2, "code", "left").select(F.lit("hs2").alias("level"), "code", label.alias("label"))
-    return hs6.unionByName(hs2)
+    return codes.join(texts, ["level", "code"], "left").select("level", "code", label.alias("label"))
 
 
 def chapter_labels(chapters: DataFrame, width: int = LABEL_WIDTH) -> DataFrame:

@@ -136,14 +136,17 @@ def market_share_from_importer_sums(sums: DataFrame, single: bool = True, bloc:
     from tradelens.operators.dims import BLOC
 
     # one exchange on (year, product) serves both windows
+    # decimal sums are exact, so a market that one country supplies alone gives a share of exactly 100
+    sums = sums.withColumn("value", F.col("value").cast("decimal(28,4)"))
     windowed = (sums.repartition("year", "product")
                 .withColumn("_imports", F.sum("value").over(Window.partitionBy("year", "importer", "product")))
                 .withColumn("_bloc", F.sum("value").over(Window.partitionBy("year", "product"))))
     is_export = F.col("exporter").isNotNull() & (F.col("exporter") != F.col("importer"))
-    none = F.lit(None).cast("double")
+    none = F.lit(None).cast("decimal(38,4)")
 
     def entry(enabled, country, market, exported, own, size):
-        return F.when(enabled, F.struct(country.alias("country"), market.alias("market"), exported.alias("x"),
+        x, own, size = (amount.cast("decimal(38,4)") for amount in (exported, own, size))
+        return F.when(enabled, F.struct(country.alias("country"), market.alias("market"), x.alias("x"),
                                         own.alias("own"), size.alias("size")))
 
     entries = []
@@ -158,9 +161,9 @@ def market_share_from_importer_sums(sums: DataFrame, single: bool = True, bloc:
     agg = (exploded.groupBy("year", F.col("_e.country").alias("country"), F.col("_e.market").alias("market"),
                             "product")
            .agg(F.sum("_e.x").alias("exported"), F.max("_e.own").alias("_own"), F.max("_e.size").alias("_size")))
-    raw_size = F.when(F.col("market") == BLOC, F.col("_size") - F.coalesce("_own", F.lit(0.0))).otherwise(F.col("_size"))
-    size = F.when(raw_size > 0, raw_size)
-    return (agg.where(F.col("exported") > 0)
+    raw_size = F.when(F.col("market") == BLOC, F.col("_size") - F.coalesce("_own", F.lit(0))).otherwise(F.col("_size"))
+    size = F.when(raw_size > 0, raw_size.cast("double"))
+    return (agg.where(F.col("exported") > 0).withColumn("exported", F.col("exported").cast("double"))
             .select("year", "country", "market", "product", "exported", size.alias("market_imports"),
                     (ratio("exported", size) * 100.0).alias("share_pct")))
 
@@ -227,7 +230,7 @@ def two_way_sums(fact: DataFrame, markets: DataFrame, level: str) -> DataFrame:
     markets by (country, partner) and summed once.
     """
     sums = _bilateral_sums(fact, level)
-    none = F.lit(None).cast("double")
+    none = F.lit(None).cast("decimal(38,4)")
     ends = F.array(
         F.struct(F.col("exporter").alias("country"), F.col("importer").alias("partner"),
                  F.col("value").alias("x"), none.alias("m")),

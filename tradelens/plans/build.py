@@ -15,7 +15,7 @@ from tradelens.operators.star import FACT_COLUMNS
 from tradelens.plans.inputs import TradeData
 from tradelens.plans.technology import build_tech_lookup
 from tradelens.sources import (
-    STAR_FACTS, read_csv_table, read_star_table, write_csv_sorted, write_parquet, write_partitioned,
+    STAR_FACTS, read_csv_table, read_star_table, write_csv_sorted, write_parquet, write_partitioned, write_year,
 )
 from tradelens.sources.landed import shape_raw_flows
 
@@ -62,7 +62,7 @@ def world_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """World tables with the chapter attached, as the analysis layer reads them."""
     d = TradeData(spark, source_dir)
-    return star.load_star_from_flows(d.flows, d.dim_country)
+    return star.load_star_from_flows(d.flows, d.member_map)
 
 
 def label_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,37 +106,33 @@ def _run_together(actions: list) -> None:
         future.result()
 
 
-def _write_star(d: TradeData, flows_df: DataFrame, out: str, only_present_years: bool) -> None:
-    """Write the four facts from one scan of the flows.
+def _write_star(d: TradeData, flows_df: DataFrame, out: str, year: int | None = None) -> None:
+    """Write the four facts from one scan of the flows; only the folders of ``year`` if it is given.
 
-    The member-annotated flows are persisted once (serialised to executor
-    disks, so memory holds no copy of the flows). The fact is a filter of
-    them; the three world tables are roll-ups of one member cube (flows
-    summed by year, member-or-NULL exporter and importer, hs6), which is
-    small and persisted in turn, so the raw files are read a single time
-    and every flow row enters one aggregation once.
+    One grouped pass sums flows by year, member-or-NULL exporter and importer
+    and hs6, and keeps the single values of intra-bloc flows apart with their
+    number of equal rows. The result, bounded by the intra-bloc rows and the
+    sums, is persisted; the fact repeats its rows and the world tables are sums.
     """
-    annotated = star.annotate_members(flows_df, d.dim_country).persist(StorageLevel.DISK_ONLY)
-    cube = None
+    own = F.col("exporter").isNotNull() & F.col("importer").isNotNull()
+    annotated = star.annotate_members(flows_df, d.member_map)
+    grouped = (annotated.withColumn("own_value", F.when(own, F.col("value"))).withColumn("own_qty", F.when(own, F.col("qty")))
+               .groupBy("year", "exporter", "importer", "hs6", "own_value", "own_qty")
+               .agg(F.sum(F.coalesce("value", F.lit(0.0))).alias("value"), F.count("*").alias("n"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    fact = (grouped.where(own).withColumn("value", F.col("own_value")).withColumn("qty", F.col("own_qty"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(*annotated.columns))
+    tables = {
+        "fact_hs6": fact,
+        "world_exports": star.cube_world_exports(grouped).repartition("year"),
+        "world_imports": star.cube_world_imports(grouped).repartition("year"),
+        "world_totals": star.cube_world_totals(grouped).repartition("year"),
+    }
     try:
-        fact = annotated.where(F.col("exporter").isNotNull() & F.col("importer").isNotNull())
-        write_partitioned(fact, f"{out}/fact_hs6", only_present_partitions=only_present_years)
-        cube = (annotated.groupBy("year", "exporter", "importer", "hs6")
-                .agg(F.sum(F.coalesce("value", F.lit(0.0))).alias("value"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        tables = {
-            "world_exports": star.cube_world_exports(cube),
-            "world_imports": star.cube_world_imports(cube),
-            "world_totals": star.cube_world_totals(cube),
-        }
-        _run_together([
-            (lambda name=name, table=table: write_partitioned(
-                table.repartition("year"), f"{out}/{name}", only_present_partitions=only_present_years))
-            for name, table in tables.items()])
+        _run_together([(lambda name=name, table=table: write_partitioned(table, f"{out}/{name}") if year is None
+                        else write_year(table, f"{out}/{name}", year)) for name, table in tables.items()])
     finally:
-        annotated.unpersist()
-        if cube is not None:
-            cube.unpersist()
+        grouped.unpersist()
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,7 +146,7 @@ def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None
     quality.require_empty(quality.check_members(d.country_codes, d.members),
                           "members without exactly one country code")
     out = (out_dir or d.output_dir("star")).rstrip("/")
-    _write_star(d, d.flows, out, only_present_years=False)
+    _write_star(d, d.flows, out)
     _run_together([lambda: write_parquet(d.dim_country, f"{out}/dim_country"),
                    lambda: write_parquet(d.dim_product, f"{out}/dim_product")])
     return read_star_table(spark, out, "fact_hs6").select(*FACT_COLUMNS)
@@ -170,9 +166,8 @@ def rebuild_star_year(spark: SparkSession, source_dir: str, out_dir: str | None
     """Rebuild one year of the four facts from that year's landed file.
 
     Reads only rows whose file name carries ``year`` and replaces only that
-    year's partitions; other years stay untouched. The write is a dynamic
-    partition overwrite computed from the landed rows, so a rerun after a
-    stop at any point gives the same content without duplicates. Builds
+    year's folders, also when no row of the year is left; other years stay
+    untouched. A rerun after a stop gives the same content. Builds
     the whole star first when none exists. Returns row counts and value
     totals of the rebuilt year, read back from the stored tables. Like the
     full build, it stops before writing when a member lacks exactly one
@@ -186,12 +181,12 @@ def rebuild_star_year(spark: SparkSession, source_dir: str, out_dir: str | None
         build_star_schema(spark, source_dir, out)
     landed = d.landed_flows.where(F.col("file_name").contains(f"_y{year}"))
     landed = landed.where(year_from_file_name("file_name") == year)
-    _write_star(d, flows.normalize_flows(shape_raw_flows(landed)), out, only_present_years=True)
+    _write_star(d, flows.normalize_flows(shape_raw_flows(landed)), out, year)
     parts = []
     for name in STAR_FACTS:
         table = read_star_table(spark, out, name).where(F.col("year") == year)
         parts.append(table.agg(F.count("*").alias("n_rows"),
-                               F.sum(F.coalesce("value", F.lit(0.0))).alias("total_value"))
+                               F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_value"))
                      .select(F.lit(name).alias("table_name"), "n_rows", "total_value"))
     result = parts[0]
     for p in parts[1:]:

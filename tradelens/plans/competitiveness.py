@@ -23,19 +23,19 @@ def market_members(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter market shares of every member in every market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.market_share_from_flows(d.flows, d.dim_country, "hs2")
+    return indicators.market_share_from_flows(d.flows, d.member_map, "hs2")
 
 
 def market_share_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-digit market shares of every member in every market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.market_share_from_flows(d.flows, d.dim_country, "hs6")
+    return indicators.market_share_from_flows(d.flows, d.member_map, "hs6")
 
 
 def member_market_share_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each member's whole-basket share of the rest of the bloc's imports, per year."""
     d = TradeData(spark, source_dir)
-    return indicators.member_market_share_series(d.flows, d.dim_country)
+    return indicators.member_market_share_series(d.flows, d.member_map)
 
 
 def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
@@ -46,13 +46,13 @@ def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataF
 def rca(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter-level revealed comparative advantage of every member and year."""
     d = TradeData(spark, source_dir)
-    return indicators.rca_from_flows(d.flows, d.dim_country, "hs2")
+    return indicators.rca_from_flows(d.flows, d.member_map, "hs2")
 
 
 def rca_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-digit revealed comparative advantage of every member and year."""
     d = TradeData(spark, source_dir)
-    return indicators.rca_from_flows(d.flows, d.dim_country, "hs6")
+    return indicators.rca_from_flows(d.flows, d.member_map, "hs6")
 
 
 def rca_advantage_count(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,6 +57,10 @@ class TradeData:
     def dim_country(self) -> DataFrame:
         return dims.dim_country(self.country_codes, self.members)
 
+    @cached_property
+    def member_map(self) -> DataFrame:
+        return dims.member_map(self.country_codes, self.members)
+
     @cached_property
     def dim_product(self) -> DataFrame:
         return dims.dim_product(self.product_codes)
@@ -71,15 +75,15 @@ class TradeData:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.intra_bloc_fact(self.flows, self.dim_country)
+        return star.intra_bloc_fact(self.flows, self.member_map)
 
     @cached_property
     def world_exports(self) -> DataFrame:
-        return star.world_exports(self.flows, self.dim_country)
+        return star.world_exports(self.flows, self.member_map)
 
     @cached_property
     def world_imports(self) -> DataFrame:
-        return star.world_imports(self.flows, self.dim_country)
+        return star.world_imports(self.flows, self.member_map)
 
     @cached_property
     def world_totals(self) -> DataFrame:
@@ -93,7 +97,7 @@ class TradeData:
         the flows, and a lost executor does not recompute the flows.
         """
         ensure_checkpoint_dir(self.spark)
-        return star.member_cube(self.flows, self.dim_country).checkpoint(eager=True)
+        return star.member_cube(self.flows, self.member_map).checkpoint(eager=True)
 
     @cached_property
     def markets(self) -> DataFrame:
@@ -139,7 +143,7 @@ class TradeData:
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        computed = reconciliation.computed_totals(self.flows, self.dim_country)
+        computed = reconciliation.computed_totals(self.flows, self.member_map)
         return reconciliation.reconcile(computed, self.crosscheck)
 
     # outputs

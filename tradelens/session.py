@@ -40,12 +40,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder that jobs write working tables and stream state to.
 
     It is the cluster's ``spark.checkpoint.dir``; when that is unset, the
-    session's warehouse folder. Both are settings the cluster owner names,
-    so every executor can reach them.
+    session's warehouse folder. On a cluster a warehouse on the local disk is
+    refused, as executors would not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        alone = spark.sparkContext.master.split("[")[0] == "local"
+        if not alone and (root.startswith("file:") or root.startswith("/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

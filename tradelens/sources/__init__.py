@@ -8,6 +8,7 @@ from tradelens.sources.landed import (
 )
 from tradelens.sources.stored import (
     STAR_FACTS, load_star, read_csv_table, read_star_table, write_csv_sorted, write_parquet, write_partitioned,
+    write_year,
 )
 
 __all__ = [
@@ -15,5 +16,5 @@ __all__ = [
     "read_reference_payload", "load_star", "STAR_FACTS", "read_bloc_members", "read_country_codes",
     "read_declared_payloads", "read_hs_reference", "read_landed", "read_product_codes",
     "read_csv_table", "read_raw_flow_files", "read_raw_flows", "read_sitc_concordance", "read_star_table",
-    "read_tech_doc_lines", "write_csv_sorted", "write_parquet", "write_partitioned",
+    "read_tech_doc_lines", "write_csv_sorted", "write_parquet", "write_partitioned", "write_year",
 ]

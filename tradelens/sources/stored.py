@@ -27,6 +27,11 @@ def write_partitioned(df: DataFrame, path: str, *, only_present_partitions: bool
     writer.parquet(path)
 
 
+def write_year(df: DataFrame, path: str, year: int) -> None:
+    """Replace the table's folder of one year by the year's rows of ``df``, of which there may be none."""
+    df.where(df["year"] == year).drop("year").write.mode("overwrite").parquet(f"{path}/year={year}")
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write an unpartitioned table as Parquet, replacing earlier output."""
     df.write.mode("overwrite").parquet(path)

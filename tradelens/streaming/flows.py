@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.operators import dims, flows, star
 from tradelens.operators.common import sum_value
-from tradelens.session import ensure_checkpoint_dir
-from tradelens.sources import read_landed, write_partitioned
+from tradelens.sources import read_landed, write_parquet, write_partitioned
 from tradelens.sources.landed import LANDED_SCHEMAS, shape_raw_flows
 
 WORLD_EXPORT_KEYS = ["year", "exporter", "hs6"]
@@ -75,26 +74,36 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_by_key(spark: SparkSession, changed: DataFrame, table: str, keys: list[str]) -> None:
+def merge_by_key(spark: SparkSession, changed: DataFrame, table: str, keys: list[str], staging: str,
+                 batch_id: int) -> None:
     """Upsert ``changed`` rows into the year-partitioned table at ``table``.
 
     Rows of untouched keys stay; a touched key's row is replaced by its new
-    value. Only the years that ``changed`` touches are rewritten, through a
-    dynamic partition overwrite of a reliably checkpointed merge result, so
-    the stored files are never read and replaced by the same stage.
+    value. The merged years are first stored whole under ``staging`` and marked
+    with the batch; only then are the table's year folders replaced. After a
+    stop while folders are being replaced, the replayed batch finds its mark and
+    publishes the stored years again, without reading the damaged table. Two
+    places take turns, so staging does not grow.
     """
-    ensure_checkpoint_dir(spark)
-    current = _read_or_none(spark, table)
-    if current is None:
-        merged = changed
-    else:
-        current = current.select(*changed.columns).withColumn("year", F.col("year").cast("int"))
-        touched_years = changed.select("year").distinct()
-        kept = (current.join(touched_years, "year", "left_semi")
-                .join(changed.select(*keys), keys, "left_anti"))
-        merged = kept.unionByName(changed)
-    merged = merged.repartition("year").checkpoint(eager=True)
-    write_partitioned(merged, table, only_present_partitions=current is not None)
+    place = f"{staging}/{batch_id % 2}"
+    mark = _read_or_none(spark, f"{place}/mark")
+    if mark is None or mark.where(F.col("batch_id") == batch_id).isEmpty():
+        changed = changed.persist()
+        try:
+            current = _read_or_none(spark, table)
+            merged = changed
+            if current is not None:
+                current = current.select(*changed.columns).withColumn("year", F.col("year").cast("int"))
+                kept = (current.join(changed.select("year").distinct(), "year", "left_semi")
+                        .join(changed.select(*keys), keys, "left_anti"))
+                merged = kept.unionByName(changed)
+            write_partitioned(merged.repartition("year"), f"{place}/years")
+            write_parquet(spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1), f"{place}/mark")
+        finally:
+            changed.unpersist()
+    stored = _read_or_none(spark, f"{place}/years")
+    if stored is not None:
+        write_partitioned(stored.select(*changed.columns), table, only_present_partitions=True)
 
 
 def run_world_exports_upsert(spark: SparkSession, landing: str, source_dir: str, table: str, checkpoint: str, *,
@@ -107,12 +116,12 @@ def run_world_exports_upsert(spark: SparkSession, landing: str, source_dir: str,
     their new totals, and merges them in. Replaying a batch merges the same
     absolute totals again, so a restart never double-counts.
     """
-    dim = dims.dim_country(read_landed(spark, source_dir, "country_codes"),
-                           read_landed(spark, source_dir, "bloc_members"))
+    dim = dims.member_map(read_landed(spark, source_dir, "country_codes"),
+                          read_landed(spark, source_dir, "bloc_members"))
     sums = star.world_exports(flow_stream(spark, landing, max_files_per_trigger), dim)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(spark, batch, table, WORLD_EXPORT_KEYS)
+        merge_by_key(spark, batch, table, WORLD_EXPORT_KEYS, f"{checkpoint}-staging", epoch_id)
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now,
                   state_partitions)
@@ -126,8 +135,8 @@ def run_intra_bloc_fact(spark: SparkSession, landing: str, source_dir: str, tabl
     the file sink commits each micro-batch through its metadata log, so a
     restart neither loses nor repeats rows.
     """
-    dim = dims.dim_country(read_landed(spark, source_dir, "country_codes"),
-                           read_landed(spark, source_dir, "bloc_members"))
+    dim = dims.member_map(read_landed(spark, source_dir, "country_codes"),
+                          read_landed(spark, source_dir, "bloc_members"))
     fact = star.intra_bloc_fact(flow_stream(spark, landing, max_files_per_trigger), dim)
     writer = fact.writeStream.format("parquet").outputMode("append").partitionBy("year").option("path", table)
     return _start(writer, checkpoint, available_now)
