@@ -1,7 +1,9 @@
 """Star build round trips, single-year rebuilds and stored layouts."""
 
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradelens.plans import build, technology
@@ -101,3 +103,22 @@ def test_rebuild_leaves_no_rows_of_a_withdrawn_year(spark, scratch):
     for n in STAR_FACTS:
         assert read_star_table(spark, out, n).where("year = 2019").isEmpty()
         assert others[n][1] and not read_star_table(spark, out, n).where("year = 2018").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["trade_matrix", "bilateral_balance", "concentration_profile", "member_ranking", "rca", "market_share"])
+def test_jobs_agree_on_landed_flows_and_on_the_stored_star(spark, stored_star, name):
+    from tests.registry import job
+    from tradelens.plans.inputs import Source
+    landed, star = data_dir("sf0.001"), stored_star
+    from_flows = job(name)(spark, Source(landed, years=(2017, 2019)))
+    from_star = job(name)(spark, Source(landed, years=(2017, 2019), star=star)).select(*from_flows.columns)
+    assert diff_rows(rows_of_spark(from_flows), rows_of_spark(from_star)) == []
+    plan = from_star._jdf.queryExecution().executedPlan().toString()
+    assert "trade_flows" not in plan and "PartitionFilters: [isnotnull(year" in plan
+
+
+@pytest.fixture(scope="module")
+def stored_star(spark):
+    out = tempfile.mkdtemp(prefix="tradelens-star-")
+    build.build_star_schema(spark, data_dir("sf0.001"), out)
+    return out

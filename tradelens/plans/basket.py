@@ -13,16 +13,16 @@ def product_basket(spark: SparkSession, source_dir: str, level: str = "hs2") ->
     return indicators.product_basket(TradeData(spark, source_dir).fact, level)
 
 
-def hhi(spark: SparkSession, source_dir: str) -> DataFrame:
+def hhi(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
     """Concentration of every bilateral chapter basket per year."""
-    basket = indicators.product_basket(TradeData(spark, source_dir).fact, "hs2")
+    basket = indicators.product_basket(TradeData(spark, source_dir).fact, level)
     return indicators.hhi(basket, ["year", "exporter", "importer"]).select(
         "year", "exporter", "importer", "hhi", "band")
 
 
-def concentration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def concentration_profile(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
     """Whole-period chapter concentration of every member's exports and imports."""
-    return indicators.concentration_profile(TradeData(spark, source_dir).fact, "hs2")
+    return indicators.concentration_profile(TradeData(spark, source_dir).fact, level)
 
 
 def top_products(spark: SparkSession, source_dir: str, k: int = 20, level: str = "hs2") -> DataFrame:
@@ -36,9 +36,9 @@ def top_products_hs6(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
     return top_products(spark, source_dir, k, "hs6")
 
 
-def partner_product_breakdown(spark: SparkSession, source_dir: str, k: int = 12) -> DataFrame:
+def partner_product_breakdown(spark: SparkSession, source_dir: str, k: int = 12, level: str = "hs2") -> DataFrame:
     """Each member's top chapters split by partner, with partner subtotals."""
-    return rankings.partner_product_breakdown(TradeData(spark, source_dir).fact, "hs2", k).select(
+    return rankings.partner_product_breakdown(TradeData(spark, source_dir).fact, level, k).select(
         "side", "country", "partner", "product", "value", "partner_total")
 
 

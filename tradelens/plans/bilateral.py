@@ -39,7 +39,7 @@ def bilateral_top_products_hs6(spark: SparkSession, source_dir: str, k: int = 15
     return bilateral_top_products(spark, source_dir, k, "hs6")
 
 
-def top_product_series(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_product_series(spark: SparkSession, source_dir: str, k: int = 5, level: str = "hs2") -> DataFrame:
     """Yearly series of each direction's largest whole-period chapters."""
-    return rankings.top_product_series(TradeData(spark, source_dir).fact, "hs2", k).select(
+    return rankings.top_product_series(TradeData(spark, source_dir).fact, level, k).select(
         "exporter", "importer", "product", "year", "value")

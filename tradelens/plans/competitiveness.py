@@ -20,16 +20,17 @@ def market_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return TradeData(spark, source_dir).markets
 
 
-def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chapter market shares of every member in every market and year."""
+def market_share(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
+    """Market shares (of chapters by default) of every member in every market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.market_share_from_flows(d.flows, d.member_map, "hs2")
+    if d.star:
+        return indicators.market_share(d.fact, d.world_imports, d.markets, level)
+    return indicators.market_share_from_flows(d.flows, d.member_map, level)
 
 
 def market_share_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-digit market shares of every member in every market and year."""
-    d = TradeData(spark, source_dir)
-    return indicators.market_share_from_flows(d.flows, d.member_map, "hs6")
+    return market_share(spark, source_dir, "hs6")
 
 
 def member_market_share_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,21 +39,22 @@ def member_market_share_series(spark: SparkSession, source_dir: str) -> DataFram
     return indicators.member_market_share_series(d.flows, d.member_map)
 
 
-def top_market_share(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+def top_market_share(spark: SparkSession, source_dir: str, k: int = 15, level: str = "hs2") -> DataFrame:
     """The chapters with the highest market share per member, market and year."""
-    return rankings.top_market_share(market_share(spark, source_dir), k)
+    return rankings.top_market_share(market_share(spark, source_dir, level), k)
 
 
-def rca(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chapter-level revealed comparative advantage of every member and year."""
+def rca(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
+    """Revealed comparative advantage (of chapters by default) of every member and year."""
     d = TradeData(spark, source_dir)
-    return indicators.rca_from_flows(d.flows, d.member_map, "hs2")
+    if d.star:
+        return indicators.rca(d.world_exports, d.world_totals, level)
+    return indicators.rca_from_flows(d.flows, d.member_map, level)
 
 
 def rca_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-digit revealed comparative advantage of every member and year."""
-    d = TradeData(spark, source_dir)
-    return indicators.rca_from_flows(d.flows, d.member_map, "hs6")
+    return rca(spark, source_dir, "hs6")
 
 
 def rca_advantage_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,21 +62,20 @@ def rca_advantage_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.rca_advantage_count(rca(spark, source_dir))
 
 
-def top_rca(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+def top_rca(spark: SparkSession, source_dir: str, k: int = 15, level: str = "hs2") -> DataFrame:
     """The relevant chapters with the highest comparative advantage."""
-    return rankings.top_rca(rca(spark, source_dir), k)
+    return rankings.top_rca(rca(spark, source_dir, level), k)
 
 
-def grubel_lloyd(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chapter-level intra-industry index per member, market and year."""
+def grubel_lloyd(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
+    """Intra-industry index (of chapters by default) per member, market and year."""
     d = TradeData(spark, source_dir)
-    return indicators.grubel_lloyd(d.fact, d.markets, "hs2")
+    return indicators.grubel_lloyd(d.fact, d.markets, level)
 
 
 def grubel_lloyd_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-digit intra-industry index per member, market and year."""
-    d = TradeData(spark, source_dir)
-    return indicators.grubel_lloyd(d.fact, d.markets, "hs6")
+    return grubel_lloyd(spark, source_dir, "hs6")
 
 
 def grubel_lloyd_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,20 +84,20 @@ def grubel_lloyd_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.grubel_lloyd_aggregate(d.fact, d.markets, ("hs2", "hs6"))
 
 
-def gl_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def gl_histogram(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
     """Five-bin distribution of chapter indices per member, market and year."""
-    return indicators.gl_histogram(grubel_lloyd(spark, source_dir)).select(
+    return indicators.gl_histogram(grubel_lloyd(spark, source_dir, level)).select(
         "year", "country", "market", "bin", "n_products")
 
 
-def top_grubel_lloyd(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+def top_grubel_lloyd(spark: SparkSession, source_dir: str, k: int = 15, level: str = "hs2") -> DataFrame:
     """The chapters with the highest index among those with relevant trade weight."""
-    return rankings.top_grubel_lloyd(grubel_lloyd(spark, source_dir), k)
+    return rankings.top_grubel_lloyd(grubel_lloyd(spark, source_dir, level), k)
 
 
-def product_cagr(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_cagr(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
     """Growth of every member's exports per chapter."""
-    return indicators.product_cagr(TradeData(spark, source_dir).fact, "hs2")
+    return indicators.product_cagr(TradeData(spark, source_dir).fact, level)
 
 
 def approx_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,20 @@ from tradelens.operators import dims, flows, reconciliation, star, technology
 from tradelens.session import ensure_checkpoint_dir, shared_root
 
 
+@dataclass(frozen=True)
+class Source:
+    """What a job reads, in place of a plain folder.
+
+    ``folder`` holds the landed tables. ``years`` keeps flows from the first to
+    the last year given. ``star`` is a stored star: the facts are then read from
+    it, only the folders of the wanted years, and the flows are not read again.
+    """
+
+    folder: str
+    years: tuple[int, int] | None = None
+    star: str | None = None
+
+
 class TradeData:
     """The landed tables of one folder and the star derived from them.
 
@@ -20,9 +35,18 @@ class TradeData:
     flow rows, so a job's work grows with the landed data.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str | Source):
+        source = source_dir if isinstance(source_dir, Source) else Source(source_dir)
         self.spark = spark
-        self.source_dir = source_dir.rstrip("/")
+        self.source_dir = source.folder.rstrip("/")
+        self.years = source.years
+        self.star = source.star
+
+    def _in_years(self, table: DataFrame) -> DataFrame:
+        return table.where(table["year"].between(*self.years)) if self.years else table
+
+    def _stored(self, name: str) -> DataFrame:
+        return self._in_years(sources.read_star_table(self.spark, self.star, name))
 
     def landed(self, name: str) -> DataFrame:
         return sources.read_landed(self.spark, self.source_dir, name)
@@ -51,7 +75,7 @@ class TradeData:
     # star schema
     @cached_property
     def flows(self) -> DataFrame:
-        return flows.normalize_flows(self.raw_flows)
+        return self._in_years(flows.normalize_flows(self.raw_flows))
 
     @cached_property
     def dim_country(self) -> DataFrame:
@@ -75,18 +99,26 @@ class TradeData:
 
     @cached_property
     def fact(self) -> DataFrame:
+        if self.star:
+            return self._stored("fact_hs6").select(*star.FACT_COLUMNS)
         return star.intra_bloc_fact(self.flows, self.member_map)
 
     @cached_property
     def world_exports(self) -> DataFrame:
+        if self.star:
+            return self._stored("world_exports")
         return star.world_exports(self.flows, self.member_map)
 
     @cached_property
     def world_imports(self) -> DataFrame:
+        if self.star:
+            return self._stored("world_imports")
         return star.world_imports(self.flows, self.member_map)
 
     @cached_property
     def world_totals(self) -> DataFrame:
+        if self.star:
+            return self._stored("world_totals")
         return star.world_totals(self.flows)
 
     def materialized_cube(self) -> DataFrame:
