@@ -24,19 +24,15 @@ def by_product(rows, col):
     return {r["product"]: r[col] for r in rows}
 
 
-def test_market_share_basic_and_zero_market(spark):
-    # x = {01: 20, 02: 50}; m = {01: 100, 02: 200, 03: 50}; a zero market gives NULL
-    fact = facts(spark, [(2020, "A", "B", "010000", 20.0), (2020, "A", "B", "020000", 50.0),
-                         (2020, "A", "B", "040000", 5.0)])
+def test_market_share_sums_shipments_and_skips_empty_markets(spark):
+    # 10: 30 of 120; 20: two shipments, 12 + 6 of 45; 70: the partner imports nothing
+    fact = facts(spark, [(2018, "A", "B", "100000", 30.0), (2018, "A", "B", "200100", 12.0),
+                         (2018, "A", "B", "200200", 6.0), (2018, "A", "B", "700000", 3.0)])
     imports = spark.createDataFrame(
-        [(2020, "B", "010000", 100.0), (2020, "B", "020000", 200.0), (2020, "B", "030000", 50.0),
-         (2020, "B", "040000", 0.0)], "year int, importer string, hs6 string, value double")
+        [(2018, "B", "100000", 90.0), (2018, "B", "109900", 30.0), (2018, "B", "200100", 45.0),
+         (2018, "B", "700000", 0.0), (2018, "B", "900000", 8.0)], "year int, importer string, hs6 string, value double")
     out = indicators.market_share(fact, imports, markets_of(spark, [("A", "B", "B")])).collect()
-    got = by_product(out, "share_pct")
-    assert got["01"] == pytest.approx(20.0)
-    assert got["02"] == pytest.approx(25.0)
-    assert got["04"] is None
-    assert "03" not in got
+    assert by_product(out, "share_pct") == {"10": pytest.approx(25.0), "20": pytest.approx(40.0), "70": None}
 
 
 def test_market_share_product_absent_from_market(spark):
@@ -55,14 +51,15 @@ def rca_case(spark, x, w):
 
 
 def test_rca_hand_computed(spark):
-    got = by_product(rca_case(spark, {"AA": 80, "BB": 20}, {"AA": 400, "BB": 600}), "rca")
-    assert got["AA"] == pytest.approx(2.0)
-    assert got["BB"] == pytest.approx(1 / 3)
+    # shares of the country 60, 30 and 10 %, of the world 30, 50 and 20 %
+    got = by_product(rca_case(spark, {"10": 60, "20": 30, "30": 10}, {"10": 300, "20": 500, "30": 200}), "rca")
+    assert got == {"10": pytest.approx(2.0), "20": pytest.approx(0.6), "30": pytest.approx(0.5)}
 
 
 def test_rca_world_total_includes_products_not_exported(spark):
-    got = by_product(rca_case(spark, {"AA": 10}, {"AA": 50, "BB": 50}), "rca")
-    assert got == {"AA": pytest.approx(2.0)}
+    # the world's 200 of product 30 halve the weight of the other two
+    got = by_product(rca_case(spark, {"10": 25, "20": 75}, {"10": 100, "20": 100, "30": 200}), "rca")
+    assert got == {"10": pytest.approx(1.0), "20": pytest.approx(3.0)}
 
 
 def test_rca_without_world_value_is_null(spark):
@@ -86,27 +83,25 @@ def gl_case(spark, x, m, level="hs2"):
     return facts(spark, rows)
 
 
-def test_grubel_lloyd_balanced_one_way_and_none(spark):
-    fact = gl_case(spark, {"AA": 100, "BB": 100, "CC": 0}, {"AA": 100, "BB": 0, "CC": 0})
+def test_grubel_lloyd_partial_one_way_and_balanced(spark):
+    # 10: 1 - 60 / 120; 20: imports only; 30: equal; 40: no trade, no row
+    fact = gl_case(spark, {"10": 90, "20": 0, "30": 40, "40": 0}, {"10": 30, "20": 70, "30": 40, "40": 0})
     out = indicators.grubel_lloyd(fact, markets_of(spark, [("A", "B", "B")])).collect()
-    got = by_product(out, "gl")
-    assert got["AA"] == pytest.approx(100.0)
-    assert got["BB"] == pytest.approx(0.0)
-    assert "CC" not in got
+    assert by_product(out, "gl") == {"10": pytest.approx(50.0), "20": pytest.approx(0.0), "30": pytest.approx(100.0)}
 
 
 def test_grubel_lloyd_aggregate_single_product(spark):
-    fact = gl_case(spark, {"AA": 200}, {"AA": 100})
+    fact = gl_case(spark, {"10": 45}, {"10": 75})
     out = indicators.grubel_lloyd_aggregate(fact, markets_of(spark, [("A", "B", "B")]), ("hs2",)).collect()
-    assert out[0]["gl"] == pytest.approx(200 / 300 * 100)
+    assert out[0]["gl"] == pytest.approx(75.0)  # 1 - 30 / 120
     assert out[0]["band"] == "high"
 
 
 def test_grubel_lloyd_aggregate_is_trade_weighted(spark):
-    fact = gl_case(spark, {"AA": 100, "BB": 200}, {"AA": 100})
+    # differences 40 + 80 over a trade of 80 + 120; the plain mean of both indices would be 41.7
+    fact = gl_case(spark, {"10": 60, "20": 20}, {"10": 20, "20": 100})
     out = indicators.grubel_lloyd_aggregate(fact, markets_of(spark, [("A", "B", "B")]), ("hs2",)).collect()
-    assert out[0]["gl"] == pytest.approx(50.0)
-    assert out[0]["band"] == "moderate"
+    assert out[0]["gl"] == pytest.approx(40.0)
 
 
 def test_grubel_lloyd_histogram_keeps_empty_bins(spark):
@@ -126,11 +121,12 @@ def test_gl_bloc_pools_partners_before_difference(spark):
     assert {r["level"]: r["gl"] for r in out} == {"hs2": pytest.approx(100.0), "hs6": pytest.approx(100.0)}
 
 
-def test_hhi_monopoly_and_uniform(spark):
-    b = basket(spark, [("m", "a", 10.0), ("u", "a", 1.0), ("u", "b", 1.0), ("u", "c", 1.0), ("u", "d", 1.0)])
-    got = {r["grp"]: (r["hhi"], r["band"], r["n_products"]) for r in indicators.hhi(b, ["grp"]).collect()}
-    assert got["m"] == (pytest.approx(1.0), "high", 1)
-    assert got["u"] == (pytest.approx(0.25), "high", 4)
+def test_hhi_of_uneven_and_borderline_baskets(spark):
+    # 0.5, 0.3 and 0.2: 0.38; 0.3, 0.3, 0.2, 0.1 and 0.1: 0.24
+    rows = [("x", "a", 50.0), ("x", "b", 30.0), ("x", "c", 20.0)]
+    rows += [("y", p, v) for p, v in zip("abcde", (6.0, 6.0, 4.0, 2.0, 2.0))]
+    got = {r["grp"]: (r["hhi"], r["band"], r["n_products"]) for r in indicators.hhi(basket(spark, rows), ["grp"]).collect()}
+    assert got == {"x": (pytest.approx(0.38), "high", 3), "y": (pytest.approx(0.24), "moderate", 5)}
 
 
 def series(spark, rows):
@@ -138,15 +134,15 @@ def series(spark, rows):
 
 
 def test_cagr_cases(spark):
-    s = series(spark, [("a", 2020, 100.0), ("a", 2021, 150.0), ("a", 2022, 400.0),
-                       ("b", 2020, 100.0),
-                       ("c", 2019, 0.0), ("c", 2020, 100.0), ("c", 2021, None), ("c", 2022, 121.0),
-                       ("d", 2020, -5.0)])
+    s = series(spark, [("a", 2015, 50.0), ("a", 2016, 30.0), ("a", 2018, 400.0),  # eightfold in three years
+                       ("b", 2017, 70.0),
+                       ("c", 2016, 0.0), ("c", 2017, 75.0), ("c", 2018, None), ("c", 2019, 108.0),  # 1.44 in two
+                       ("d", 2017, -5.0)])
     got = {r["grp"]: r for r in indicators.cagr(s, ["grp"]).collect()}
     assert got["a"]["cagr_pct"] == pytest.approx(100.0)
-    assert got["b"]["cagr_pct"] is None and got["b"]["first_year"] == 2020
-    assert got["c"]["cagr_pct"] == pytest.approx(10.0)
-    assert (got["c"]["first_year"], got["c"]["last_year"]) == (2020, 2022)
+    assert got["b"]["cagr_pct"] is None and got["b"]["first_year"] == 2017
+    assert got["c"]["cagr_pct"] == pytest.approx(20.0)
+    assert (got["c"]["first_year"], got["c"]["last_year"]) == (2017, 2019)
     assert got["d"]["first_year"] is None and got["d"]["cagr_pct"] is None
 
 
