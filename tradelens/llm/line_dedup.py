@@ -5,18 +5,19 @@ alone. A line is the set of its words. Words are ordered from rare to frequent;
 two lines of Jaccard similarity ``t`` must then share one of the first
 ``n - ceil(t * n) + 1`` words of each (prefix filter), have lengths within a
 factor ``t`` (length filter) and enough words left after the shared one
-(positional filter). Each line also carries a 64-bit map of its words: no more
-bits of two maps differ than words of the lines. What passes all of this is
-verified on the whole sets.
-
-Many variants of one line are not paired with each other: lines are first held
-against their neighbours in order of length, and only those that have found no
-earlier line are then joined with all others.
-
-Lines are ordered by doc_id, nulls last, then by place in their text. A line
-goes if an equal or similar line comes before it, kept or not. Lines of fewer
-than ``least_words`` different words stay, as do null texts. Rows that repeat
-in doc_id and text are one document.
+(positional filter). Each line also carries a parity map: every word flips one
+bit, so no more bits of two maps differ than words of the lines. What passes all
+of this is verified on the whole sets.
+
+Many variants of one line are not paired with each other: where the line before
+it, among those with the same rare word, passes the filters, a line is held
+against that one alone. Lines for which this finds nothing are joined with all
+others afterwards.
+
+Lines are ordered by doc_id, nulls last, then by text (where doc_ids repeat) and
+place in it. A line goes if an equal or similar line comes before it, kept or
+not. Lines of fewer than ``least_words`` different words stay, as do null texts.
+Rows that repeat in doc_id and text are one document.
 """
 
 from __future__ import annotations
@@ -24,108 +25,121 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import ensure_checkpoint_dir
-
 SIMILARITY = 0.8
 LEAST_WORDS = 3
 #: Counters that word frequencies are gathered in; words that share one count together.
 COUNTERS = 1 << 14
-#: Lines with a common rare word are first held against so many neighbours in order of length.
-NEIGHBOURS = 8
+#: Lines of so many words have a parity map of 128 bits instead of 64.
+LONG_LINE = 80
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(place, line): every line with a word; ``place`` orders lines and names their document."""
+    """Every line with a word: ``key`` and ``check`` identify its text, ``place`` orders lines and names their document."""
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text"))
     return (docs.select(name.alias("doc"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-            .select(F.struct("doc.*", "number").alias("place"), "line").where(F.col("line").rlike(r"[^\x20\x09-\x0D]")))
-
-
-def _line_key(line: Column) -> list[Column]:
-    return [F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2")]
-
-
-def _words(line: Column) -> Column:
-    return F.filter(F.split(line, _SPACE), lambda word: word != "")
+            .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+            .select(F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("check"),
+                    F.struct("doc.*", "number").alias("place"), "line"))
 
 
 def word_classes(docs: DataFrame) -> Column:
     """Frequency class of every word counter, as a constant array of fixed size."""
     words = docs.select(F.explode(F.split("text", _SPACE)).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count().toArrow()
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).alias("counter")).count().toArrow()
     classes = [0] * COUNTERS
     for counter, n in zip(counts["counter"].to_pylist(), counts["count"].to_pylist(), strict=True):
         classes[counter] = n.bit_length()
     return F.split(F.lit(" ".join(map(str, classes))), " ").cast("array<bigint>")
 
 
-def distinct_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
-    """One row per different line: its key, first place, size, words and prefix, rare words first."""
+def _parity(words: Column) -> Column:
+    """A 64-bit map in which every word flips the bit that its last six bits name."""
+    def flip(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), word))
+
+    return F.aggregate(words, F.lit(0).cast("bigint"), flip)
+
+
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """One row per different line: ``key``, ``check``, first ``place`` and ``words`` as numbers, rare ones first."""
     classes = word_classes(docs)
 
     def rank(word: Column) -> Column:
         hashed = F.xxhash64(word)
-        frequency = F.get(classes, F.pmod(hashed, F.lit(COUNTERS)).cast("int"))
-        rarity = F.shiftleft(frequency, 6) + (63 - F.least(F.length(word), F.lit(63)))
-        return F.shiftleft(rarity, 48) + F.shiftrightunsigned(hashed, 16)
-
-    firsts = (_lines(docs).select(*_line_key(F.col("line")), F.struct("place", "line").alias("first"))
-              .groupBy("h1", "h2").agg(F.min("first").alias("first")))
-    ranks = F.sort_array(F.array_distinct(F.transform(_words(F.col("first.line")), rank)))
-    lines = firsts.select("h1", "h2", F.col("first.place").alias("place"), ranks.alias("ranks")).withColumn("n", F.size("ranks"))
-    prefix = F.slice("ranks", F.lit(1), F.col("n") - F.ceil(similarity * F.col("n")).cast("int") + 1)
-    words = F.transform("ranks", lambda r: (r.bitwiseAND(0xFFFFFFFF) - 0x80000000).cast("int"))
-    bit = lambda bits, r: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), r.bitwiseAND(63).cast("int")))
-    return lines.select("h1", "h2", "place", "n", words.alias("words"),
-                        F.when(F.col("n") >= least_words, prefix).alias("prefix"),
-                        F.aggregate("ranks", F.lit(0).cast("bigint"), bit).alias("bits"))
+        frequency = F.get(classes, hashed.bitwiseAND(COUNTERS - 1).cast("int"))
+        rarity = F.shiftleft(frequency, 6) + (63 - F.least(F.octet_length(word), F.lit(63)))
+        return F.shiftleft(rarity, 48).bitwiseOR(F.shiftrightunsigned(hashed, 16))
+
+    ranks = F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("line", _SPACE), ""), rank)))
+    words = F.transform(ranks, lambda r: (r.bitwiseAND(0xFFFFFFFF) - 0x80000000).cast("int"))
+    return (_lines(docs).select("key", F.struct("place", "check", words.alias("words")).alias("first"))
+            .groupBy("key").agg(F.min("first").alias("first")).select("key", "first.*"))
+
+
+def prefix_words(lines: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
+    """One row per line and prefix word, with what the filters need."""
+    n = F.size("words")
+    prefix = F.slice("words", F.lit(1), n - F.ceil(similarity * n).cast("int") + 1)
+    high = F.when(n >= LONG_LINE, _parity(F.filter("words", lambda w: w.bitwiseAND(64) != 0))).otherwise(0)
+    mapped = lines.where(n >= least_words).select(
+        "key", F.col("place.doc_id").alias("doc_id"), n.alias("n"), _parity(F.col("words")).alias("bits"),
+        high.alias("high"), prefix.alias("prefix"))
+    return (mapped.select("key", "doc_id", "n", "bits", "high", F.posexplode("prefix").alias("i", "word"))
+            .where("word is not null"))
 
 
 def _passes(x: dict[str, Column], y: dict[str, Column], similarity: float) -> Column:
     """Whether two lines with a common prefix word can still reach the similarity."""
     both = x["n"] + y["n"]
-    differ = F.bit_count(x["bits"].bitwiseXOR(y["bits"])) * (1 + similarity) <= (1 - similarity) * both + 1e-9
+    bits, high = x["bits"].bitwiseXOR(y["bits"]), x["high"].bitwiseXOR(y["high"])
+    long = (x["n"] >= LONG_LINE) & (y["n"] >= LONG_LINE)
+    differ = F.when(long, F.bit_count(high) + F.bit_count(bits.bitwiseXOR(high))).otherwise(F.bit_count(bits))
     left = F.least(x["n"] - x["i"], y["n"] - y["i"]) * (1 + similarity) >= similarity * both - 1e-9
-    return (F.least(x["n"], y["n"]) >= similarity * F.greatest(x["n"], y["n"])) & left & differ
+    return ((F.least(x["n"], y["n"]) >= similarity * F.greatest(x["n"], y["n"])) & left
+            & (differ * (1 + similarity) <= (1 - similarity) * both + 1e-9))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The later line of each pair (id, other) that is similar enough, as ``id``."""
-    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    side = lambda name, words, place: lines.select(F.col("id").alias(name), F.col("words").alias(words), F.col("place").alias(place))
+    """``key`` of the later line of each pair (key, other) that is similar enough."""
+    pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    side = lambda name, words, place: lines.select(F.col("key").alias(name), F.col("words").alias(words), F.col("place").alias(place))
     both = pairs.join(side("a", "x", "p"), "a").join(side("b", "y", "q"), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    return (both.where(shared >= similarity * (F.size("x") + F.size("y") - shared))
-            .select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct())
-
-
-def later_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``id`` of every line with a similar line before it, in order of ``place``."""
-    fields = ("id", "n", "bits", "i")
-    rows = lines.select("id", "n", "bits", F.posexplode("prefix").alias("i", "word"))
-    near = Window.partitionBy("word").orderBy("n", "id").rowsBetween(-NEIGHBOURS, -1)
-    own = {name: F.col(name) for name in fields}
-    close = (rows.withColumn("near", F.collect_list(F.struct(*fields)).over(near))
-             .select("id", F.explode(F.filter("near", lambda o: _passes(own, {k: o[k] for k in fields}, similarity))).alias("o"))
-             .select("id", F.col("o.id").alias("other")))
-    found = _verified(close, lines, similarity).checkpoint()
-    x = lines.join(found, "id", "left_anti").select("id", "n", "bits", F.posexplode("prefix").alias("i", "word")).alias("x")
-    sides = [{name: F.col(f"{side}.{name}") for name in fields} for side in ("x", "y")]
-    rest = x.join(rows.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.id") != F.col("y.id"))
-                  & _passes(*sides, similarity)).select("x.id", F.col("y.id").alias("other"))
-    return found.union(_verified(rest, lines, similarity)).distinct()
+    shared = F.size(F.array_intersect("x", "y")) * (1 + similarity)
+    return (both.where(shared >= similarity * (F.size("x") + F.size("y")) - 1e-9)
+            .select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct())
+
+
+def later_lines(lines: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``key`` of every line with a similar line before it, in order of ``place``."""
+    fields = ("key", "doc_id", "n", "i", "bits", "high")
+    rows = prefix_words(lines, similarity, least_words)
+    order = Window.partitionBy("word").orderBy(F.col("doc_id").asc_nulls_last(), "key")
+    near = _passes({k: F.col(k) for k in fields}, {k: F.col(f"before_{k}") for k in fields}, similarity)
+    held = (rows.withColumns({f"before_{k}": F.lag(k).over(order) for k in fields})
+            .withColumn("near", F.coalesce(near, F.lit(False))))
+
+    def earlier(some: DataFrame) -> DataFrame:
+        x, y = ({k: F.col(f"{side}.{k}") for k in fields} for side in ("x", "y"))
+        before = x["doc_id"].isNull() | (y["doc_id"] <= x["doc_id"])
+        return (some.alias("x").join(rows.alias("y"), (F.col("x.word") == F.col("y.word")) & (x["key"] != y["key"])
+                                     & before & _passes(x, y, similarity)).select("x.key", y["key"].alias("other")))
+
+    close = held.where("near").select("key", F.col("before_key").alias("other"))
+    found = _verified(close.union(earlier(held.where("not near"))), lines, similarity)
+    open_keys = close.select("key").distinct().join(found, "key", "left_anti")
+    rest = prefix_words(lines.join(open_keys, "key", "left_semi"), similarity, least_words)
+    return found.union(_verified(earlier(rest), lines, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, text, lines): the numbers, from 0, of the lines to remove; ``text`` is the text's hash."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    lines = (distinct_lines(docs, similarity, least_words).withColumn("id", F.monotonically_increasing_id())).checkpoint()
-    later = later_lines(lines, similarity)
-    judged = (lines.where(F.col("n") >= least_words).select("id", "h1", "h2", F.col("place").alias("first"))
-              .join(later.withColumn("similar", F.lit(True)), "id", "left").drop("id"))
-    gone = (_lines(docs).select("place", *_line_key(F.col("line"))).join(judged, ["h1", "h2"])
-            .where(F.col("similar") | (F.col("place") != F.col("first"))))
+    lines = distinct_lines(docs)
+    later = later_lines(lines, similarity, least_words).withColumn("similar", F.lit(True))
+    judged = (lines.where(F.size("words") >= least_words)
+              .select("key", F.col("check").alias("same"), F.col("place").alias("first")).join(later, "key", "left"))
+    gone = (_lines(docs).select("key", "check", "place").join(judged, "key")
+            .where((F.col("check") == F.col("same")) & (F.col("similar") | (F.col("place") != F.col("first")))))
     return gone.groupBy("place.doc_id", "place.text").agg(F.sort_array(F.collect_set("place.number")).alias("lines"))
 
 
