@@ -72,7 +72,7 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         return F.shiftleft(rarity, 48).bitwiseOR(F.shiftrightunsigned(hashed, 16))
 
     ranks = F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("line", _SPACE), ""), rank)))
-    words = F.transform(ranks, lambda r: (r.bitwiseAND(0xFFFFFFFF) - 0x80000000).cast("int"))
+    words = F.transform(ranks, lambda r: F.hash(r))
     return (_lines(docs).select("key", F.struct("place", "check", words.alias("words")).alias("first"))
             .groupBy("key").agg(F.min("first").alias("first")).select("key", "first.*"))
 
