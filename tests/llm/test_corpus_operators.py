@@ -70,20 +70,25 @@ def test_repeated_lines_equal_a_search_of_all_pairs(spark):
     bases = [words(rng, rng.randint(4, 25)) for _ in range(12)]
     rows = [(i, "\n".join([*(" ".join(edited(rng, rng.choice(bases), rng.randint(0, 3))) for _ in range(5)), "ok", ""]), "s")
             for i in range(40)] + [(40, None, "s"), (41, "", None)]
-    expected, seen = {}, []
+    expected, seen, equal = {}, [], set()
     for i, text, _ in rows:
         for k, line in enumerate((text or "").split("\n")):
             own = frozenset(w for w in re.split(r"\s+", line) if w)
+            similar = len(own) >= 3 and any(len(own & o) >= 0.8 * len(own | o) for o in seen)
+            if own and (line in equal or similar):
+                expected.setdefault(i, []).append(k)
+            equal.add(line)
             if len(own) >= 3:
-                if any(len(own & o) >= 0.8 * len(own | o) for o in seen):
-                    expected.setdefault(i, []).append(k)
                 seen.append(own)
     docs = table(spark, rows)
     assert {r["doc_id"]: r["lines"] for r in repeated_lines(docs).collect()} == expected
     left = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()}
     for i, text, _ in rows:
         lines = None if text is None else [x for k, x in enumerate(text.split("\n")) if k not in expected.get(i, [])]
-        assert left[i] == (lines and "\n".join(lines))
+        if i in expected and not "".join(lines).strip():
+            assert i not in left
+        else:
+            assert left[i] == (lines and "\n".join(lines))
 
 
 def test_seats_equal_one_by_one_awards():

@@ -16,7 +16,8 @@ others afterwards.
 
 Lines are ordered by doc_id, nulls last, then by text (where doc_ids repeat) and
 place in it. A line goes if an equal or similar line comes before it, kept or
-not. Lines of fewer than ``least_words`` different words stay, as do null texts.
+not. Lines of fewer than ``least_words`` different words go only if an equal one
+comes before them. Lines without a word stay, as do null texts.
 Rows that repeat in doc_id and text are one document.
 """
 
@@ -136,8 +137,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
     """(doc_id, text, lines): the numbers, from 0, of the lines to remove; ``text`` is the text's hash."""
     lines = distinct_lines(docs)
     later = later_lines(lines, similarity, least_words).withColumn("similar", F.lit(True))
-    judged = (lines.where(F.size("words") >= least_words)
-              .select("key", F.col("check").alias("same"), F.col("place").alias("first")).join(later, "key", "left"))
+    judged = lines.select("key", F.col("check").alias("same"), F.col("place").alias("first")).join(later, "key", "left")
     gone = (_lines(docs).select("key", "check", "place").join(judged, "key")
             .where((F.col("check") == F.col("same")) & (F.col("similar") | (F.col("place") != F.col("first")))))
     return gone.groupBy("place.doc_id", "place.text").agg(F.sort_array(F.collect_set("place.number")).alias("lines"))
