@@ -1,8 +1,8 @@
 """Plan jobs by name, looked up in the plan modules."""
 
-from tradelens.plans import basket, bilateral, build, competitiveness, overview, reconciliation, technology
+from tradelens.plans import basket, bilateral, build, competitiveness, overview, reconciliation, technology, world_trade
 
-MODULES = [basket, bilateral, build, competitiveness, overview, reconciliation, technology]
+MODULES = [basket, bilateral, build, competitiveness, overview, reconciliation, technology, world_trade]
 
 
 def job(name):

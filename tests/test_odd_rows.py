@@ -9,7 +9,7 @@ from tradelens.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
 #: Jobs that must stop on this copy: one member has no country code.
-STOPPING = {"build_star_schema", "build_audit", "rebuild_star_year"}
+STOPPING = {"build_star_schema", "build_audit", "rebuild_dataset", "rebuild_star_year"}
 NAMES = sorted(n for n in SQL if job(n) is not None and n not in STOPPING)
 
 

@@ -3,11 +3,13 @@
 import pytest
 
 from tests.registry import job
-from tests.support import diff_rows, duck_connection, rows_of_duck, rows_of_spark
+from tests.support import data_dir, diff_rows, duck_connection, rows_of_duck, rows_of_spark
 from tradelens.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
 BATCH = sorted(n for n in SQL if job(n) is not None)
+#: Jobs whose results are many times larger than the flows; they are compared on the smallest tables.
+LARGE = {"basket_periods", "bilateral_basket_periods", "bilateral_periods", "competitiveness_rankings", "trade_potential"}
 
 
 def test_every_reference_query_has_a_job():
@@ -15,15 +17,10 @@ def test_every_reference_query_has_a_job():
     assert missing == []
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_connection(sf001)
-
-
 @pytest.mark.parametrize("name", BATCH)
-def test_matches_reference_sql(spark, sf001, duck, name, scratch):
-    fn = job(name)
+def test_matches_reference_sql(spark, name, scratch):
+    fn, folder = job(name), data_dir("sf0.001" if name in LARGE else "sf0.01")
     kwargs = {"out_dir": f"{scratch}/{name}"} if "out_dir" in fn.__code__.co_varnames else {}
-    got = rows_of_spark(fn(spark, sf001, **kwargs))
-    want = rows_of_duck(duck, SQL[name])
+    got = rows_of_spark(fn(spark, folder, **kwargs))
+    want = rows_of_duck(duck_connection(folder), SQL[name])
     assert diff_rows(got, want) == []

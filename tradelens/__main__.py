@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tradelens.plans import basket, bilateral, build, competitiveness, overview, reconciliation, technology
+from tradelens.plans import basket, bilateral, build, competitiveness, overview, reconciliation, technology, world_trade
 
-PLAN_MODULES = [overview, bilateral, basket, competitiveness, technology, reconciliation, build]
+PLAN_MODULES = [overview, bilateral, basket, competitiveness, technology, reconciliation, world_trade, build]
 
 
 def jobs() -> dict:

@@ -27,12 +27,14 @@ def chapter(hs6: Column | str) -> Column:
 
 
 def product_at(hs6: Column | str, level: str) -> Column:
-    """The product code at ``level``: 'hs2' for the chapter, 'hs6' for the code."""
+    """The product code at ``level``: 'hs2' for the chapter, 'hs6' for the code, 'all' for one basket of everything."""
+    if level == "all":
+        return F.lit("")
     if level == "hs2":
         return chapter(hs6)
     if level == "hs6":
         return as_col(hs6)
-    raise ValueError(f"level must be 'hs2' or 'hs6', not {level!r}")
+    raise ValueError(f"level must be 'hs2', 'hs6' or 'all', not {level!r}")
 
 
 def _all_digits(text: Column) -> Column:

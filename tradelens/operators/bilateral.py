@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +14,18 @@ def _direction_sum(direction: str, alias: str):
     return F.sum(F.when(F.col("direction") == direction, value_or_zero("value")).otherwise(0.0)).alias(alias)
 
 
-def bilateral_balance(pairs: DataFrame) -> DataFrame:
-    """Whole-period balance of every pair a < b with any row.
+def bilateral_balance(pairs: DataFrame, by: Sequence[str] = ("a", "b")) -> DataFrame:
+    """Balance of every pair a < b with any row, over the whole period or by further columns.
 
     v_ab, v_ba (a missing direction is 0), balance = v_ab - v_ba, status
     'surplus' from 0, asymmetry_pct = |balance| / (v_ab + v_ba) * 100, NULL
     unless the total is above 0.
     """
-    agg = pairs.groupBy("a", "b").agg(_direction_sum("a_to_b", "v_ab"), _direction_sum("b_to_a", "v_ba"))
+    agg = pairs.groupBy(*by).agg(_direction_sum("a_to_b", "v_ab"), _direction_sum("b_to_a", "v_ba"))
     balance = F.col("v_ab") - F.col("v_ba")
     total = F.col("v_ab") + F.col("v_ba")
     return agg.select(
-        "a", "b", "v_ab", "v_ba", balance.alias("balance"),
+        *by, "v_ab", "v_ba", balance.alias("balance"),
         F.when(balance >= 0, "surplus").otherwise("deficit").alias("status"),
         F.when(total > 0, ratio(F.abs(balance), total) * 100.0).alias("asymmetry_pct"))
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import pad_code, parse_decimal
+from tradelens.functions import chapter, pad_code, parse_decimal
 
 
 def normalize_flows(raw: DataFrame) -> DataFrame:
@@ -56,15 +56,20 @@ def slice_flows(fact: DataFrame, years: tuple[int, int] | int | None = None,
     return _members_filter(out, other, partners).select(*fact.columns)
 
 
-def pair_flows(fact: DataFrame) -> DataFrame:
+def in_chapter(fact: DataFrame, code: str | None) -> DataFrame:
+    """The fact rows of one two-digit chapter, or all of them without a ``code``."""
+    return fact if code is None else fact.where(chapter("hs6") == code)
+
+
+def pair_flows(fact: DataFrame, code: str | None = None) -> DataFrame:
     """Fact rows between two distinct members, keyed by the unordered pair.
 
     ``a`` < ``b`` in code-point order; ``direction`` is 'a_to_b' when the
-    exporter is ``a``. Self-flows never appear.
+    exporter is ``a``. Self-flows never appear. ``code`` keeps one chapter.
     """
     a = F.least("exporter", "importer")
     b = F.greatest("exporter", "importer")
-    return (fact.where(F.col("exporter") != F.col("importer"))
+    return (in_chapter(fact, code).where(F.col("exporter") != F.col("importer"))
             .select(a.alias("a"), b.alias("b"),
                     F.when(F.col("exporter") == a, "a_to_b").otherwise("b_to_a").alias("direction"),
                     "year", "exporter", "importer", "hs6", "value", "qty"))

@@ -34,6 +34,11 @@ def _bilateral_sums(fact: DataFrame, level: str) -> DataFrame:
             .agg(sum_value()))
 
 
+def _in_cents(sums: DataFrame) -> DataFrame:
+    """Sums as decimals, which add up exactly, so a market that one country supplies alone gives a share of 100."""
+    return sums.withColumn("value", F.col("value").cast("decimal(28,2)"))
+
+
 def market_share(fact: DataFrame, imports: DataFrame, markets: DataFrame,
                  level: str = "hs2") -> DataFrame:
     """Each member's share of its market's imports per product and year.
@@ -44,19 +49,20 @@ def market_share(fact: DataFrame, imports: DataFrame, markets: DataFrame,
     never capped. The market size counts every partner of the market,
     traded with or not.
     """
-    sums = _bilateral_sums(fact, level)
+    sums = _in_cents(_bilateral_sums(fact, level))
     exported = (sums.join(markets, (sums.exporter == markets.country) & (sums.importer == markets.partner))
                 .groupBy("year", "country", "market", "product")
                 .agg(F.sum("value").alias("exported"))
                 .where(F.col("exported") > 0))
-    world = (imports.groupBy("year", "importer", product_at("hs6", level).alias("product"))
-             .agg(sum_value()))
+    world = _in_cents(imports.groupBy("year", "importer", product_at("hs6", level).alias("product"))
+                      .agg(sum_value()))
     market_size = (world.join(markets, world.importer == markets.partner)
                    .groupBy("year", "country", "market", "product")
                    .agg(F.sum("value").alias("market_imports"))
                    .where(F.col("market_imports") > 0))
     return (exported.join(market_size, ["year", "country", "market", "product"], "left")
-            .select("year", "country", "market", "product", "exported", "market_imports",
+            .select("year", "country", "market", "product", F.col("exported").cast("double").alias("exported"),
+                    F.col("market_imports").cast("double").alias("market_imports"),
                     (ratio("exported", "market_imports") * 100.0).alias("share_pct")))
 
 
@@ -111,13 +117,6 @@ def rca_from_flows(flows: DataFrame, dim: DataFrame, level: str = "hs2") -> Data
     return rca_from_exporter_sums(sums)
 
 
-def rca_from_cube(cube: DataFrame, level: str = "hs2") -> DataFrame:
-    """:func:`rca` from a member cube (see :func:`tradelens.operators.star.member_cube`)."""
-    sums = (cube.groupBy("year", "exporter", product_at("hs6", level).alias("product"))
-            .agg(F.sum("value").alias("value")))
-    return rca_from_exporter_sums(sums)
-
-
 def market_share_from_importer_sums(sums: DataFrame, single: bool = True, bloc: bool = True) -> DataFrame:
     """:func:`market_share` from member imports summed by year, exporter, importer and product.
 
@@ -178,15 +177,6 @@ def market_share_from_flows(flows: DataFrame, dim: DataFrame, level: str = "hs2"
     return market_share_from_importer_sums(sums, single, bloc)
 
 
-def market_share_from_cube(cube: DataFrame, level: str = "hs2", single: bool = True,
-                           bloc: bool = True) -> DataFrame:
-    """:func:`market_share` from a member cube."""
-    sums = (cube.where(F.col("importer").isNotNull())
-            .groupBy("year", "exporter", "importer", product_at("hs6", level).alias("product"))
-            .agg(F.sum("value").alias("value")))
-    return market_share_from_importer_sums(sums, single, bloc)
-
-
 def member_market_share_series(flows: DataFrame, dim: DataFrame) -> DataFrame:
     """Each member's whole-basket share of the rest of the bloc's imports, per year.
 
@@ -204,7 +194,11 @@ def member_market_share_series(flows: DataFrame, dim: DataFrame) -> DataFrame:
             .join(member_codes(dim, "exporter"), "exporter_code", "left")
             .groupBy("year", "exporter", "importer", F.lit("").alias("product"))
             .agg(sum_value()))
-    shares = market_share_from_importer_sums(sums, single=False, bloc=True)
+    return yearly_changes(market_share_from_importer_sums(sums, single=False, bloc=True))
+
+
+def yearly_changes(shares: DataFrame) -> DataFrame:
+    """Whole-basket shares with their change from the previous calendar year."""
     previous = F.lag("share_pct").over(Window.partitionBy("country").orderBy("year"))
     previous_year = F.lag("year").over(Window.partitionBy("country").orderBy("year"))
     change = F.when(previous_year == F.col("year") - 1, F.col("share_pct") - previous)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,17 @@ def validate_raw_flows(landed: DataFrame, country_codes: DataFrame) -> DataFrame
             .where(F.col("n_rows") > 0))
 
 
+def table_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and summed value of each table: table_name, n_rows, total_value (NULL without a value column)."""
+    parts = []
+    for name, table in tables.items():
+        amount = next((c for c in ("value", "declared_value") if c in table.columns), None)
+        total = F.coalesce(F.sum(amount), F.lit(0.0)) if amount else F.lit(None).cast("double")
+        parts.append(table.agg(F.count("*").alias("n_rows"), total.alias("total_value"))
+                     .select(F.lit(name).alias("table_name"), "n_rows", "total_value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def audit_metrics(star: dict[str, DataFrame], cross: DataFrame, lookup: DataFrame) -> DataFrame:
     """Build audit: table_name, year, metric, value.
 

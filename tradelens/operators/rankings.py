@@ -107,3 +107,25 @@ def top_grubel_lloyd(gl_rows: DataFrame, k: int = 15, min_share: float = MIN_SHA
             .where(weight >= F.col("_total") * min_share))
     return (top_k(kept, by, [F.desc("gl"), F.asc("product")], k)
             .select(*by, F.col("rank").cast("int").alias("rank"), "product", "gl"))
+
+
+def competitiveness_rankings(shares: DataFrame, rca_rows: DataFrame, gl_rows: DataFrame, k: int = 15,
+                             min_share: float = MIN_SHARE) -> DataFrame:
+    """Leading products by market share, comparative advantage and intra-industry index, in one long table.
+
+    Comparative advantage is against the world (market 'WLD'). It and the index
+    rank relevant products only. Figures that agree to six decimals are ties.
+    """
+    group = ["indicator", "year", "country", "market"]
+    weight = F.col("x") + F.col("m")
+    trade = F.sum(weight).over(Window.partitionBy("year", "country", "market"))
+    figures = (
+        shares.select(F.lit("market_share").alias("indicator"), "year", "country", "market", "product",
+                      F.col("share_pct").alias("figure"), F.col("exported").alias("amount"))
+        .unionByName(rca_rows.where(F.col("x_share") >= min_share)
+                     .select(F.lit("rca").alias("indicator"), "year", "country", F.lit("WLD").alias("market"), "product",
+                             F.col("rca").alias("figure"), F.col("exported").alias("amount")))
+        .unionByName(gl_rows.withColumn("_trade", trade).where(weight >= min_share * F.col("_trade"))
+                     .select(F.lit("gl").alias("indicator"), "year", "country", "market", "product",
+                             F.col("gl").alias("figure"), weight.cast("double").alias("amount"))))
+    return top_k(figures.where(F.col("figure").isNotNull()), group, [F.desc(F.round("figure", 6)), F.asc("product")], k)

@@ -7,10 +7,10 @@ total, and the comparison is summarised, gridded and reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions import signed_pct_text, usd_text, value_or_zero
+from tradelens.functions import as_col, signed_pct_text, usd_text, value_or_zero
 from tradelens.operators.dims import member_codes
 
 #: Partner code of the world in declared payloads, and its iso3 stand-in.
@@ -66,6 +66,14 @@ def computed_from_world_tables(world_exp: DataFrame, world_imp: DataFrame) -> Da
     return x.unionByName(m)
 
 
+def difference_pct(amount: Column | str, reference: Column | str) -> Column:
+    """(amount - reference) / reference * 100; +/-Infinity against a reference of 0, NULL for 0 against 0."""
+    a, r = as_col(amount), as_col(reference)
+    return (F.when(a.isNull() | r.isNull(), F.lit(None).cast("double"))
+            .when(r == 0, F.when(a > 0, F.lit(float("inf"))).when(a < 0, F.lit(float("-inf"))))
+            .otherwise((a - r) / r * 100.0))
+
+
 def reconcile(computed: DataFrame, cross: DataFrame) -> DataFrame:
     """Computed totals left-matched with declared world totals.
 
@@ -75,12 +83,34 @@ def reconcile(computed: DataFrame, cross: DataFrame) -> DataFrame:
     """
     declared = cross.where(F.col("partner_iso3") == WORLD).select(
         "year", "flow", F.col("reporter_iso3").alias("iso3"), F.col("declared_value").alias("declared"))
-    c, d = F.col("computed"), F.col("declared")
-    diff = (F.when(d.isNull(), F.lit(None).cast("double"))
-            .when(d == 0, F.when(c > 0, F.lit(float("inf"))).when(c < 0, F.lit(float("-inf"))))
-            .otherwise((c - d) / d * 100.0))
     return (computed.join(declared, ["flow", "year", "iso3"], "left")
-            .select("flow", "year", "iso3", "computed", "declared", diff.alias("diff_pct")))
+            .select("flow", "year", "iso3", "computed", "declared",
+                    difference_pct("computed", "declared").alias("diff_pct")))
+
+
+def bilateral_reconciliation(fact: DataFrame, cross: DataFrame) -> DataFrame:
+    """Each yearly trade total between two members against both members' declarations.
+
+    Computed totals, the exporter's declarations and the importer's, turned
+    round, are stacked and grouped once by year and pair, so any of the three
+    may be missing. Of several declarations the largest counts.
+    """
+    none = F.lit(None).cast("double")
+    computed = (fact.groupBy("year", "exporter", "importer").agg(F.sum(value_or_zero("value")).alias("computed"))
+                .withColumns({"declared_exports": none, "declared_imports": none}))
+    outward = F.col("flow") == "X"
+    reporter, partner, value = F.col("reporter_iso3"), F.col("partner_iso3"), F.col("declared_value")
+    declared = cross.where(F.col("flow").isin("X", "M") & (partner != WORLD) & value.isNotNull()).select(
+        "year", F.when(outward, reporter).otherwise(partner).alias("exporter"),
+        F.when(outward, partner).otherwise(reporter).alias("importer"), none.alias("computed"),
+        F.when(outward, value).alias("declared_exports"), F.when(~outward, value).alias("declared_imports"))
+    amounts = ["computed", "declared_exports", "declared_imports"]
+    return (computed.unionByName(declared).where(F.col("exporter") != F.col("importer"))
+            .groupBy("year", "exporter", "importer").agg(*[F.max(a).alias(a) for a in amounts])
+            .select("year", "exporter", "importer", *amounts,
+                    difference_pct("computed", "declared_exports").alias("exports_diff_pct"),
+                    difference_pct("computed", "declared_imports").alias("imports_diff_pct"),
+                    difference_pct("declared_imports", "declared_exports").alias("mirror_diff_pct")))
 
 
 def reconciliation_summary(rec: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

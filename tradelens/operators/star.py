@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import chapter
+from tradelens.functions import chapter, product_at
 from tradelens.operators.common import sum_value
 from tradelens.operators.dims import member_codes
 
@@ -90,7 +90,7 @@ def load_star(world_exp: DataFrame, world_imp: DataFrame) -> DataFrame:
     return e.unionByName(i)
 
 
-def member_cube(flows: DataFrame, dim: DataFrame) -> DataFrame:
+def member_cube(flows: DataFrame, dim: DataFrame, level: str = "hs6") -> DataFrame:
     """Flow values summed by year, exporter, importer and hs6, non-member ends as NULL.
 
     All trade between non-members collapses into one row per year and
@@ -98,9 +98,11 @@ def member_cube(flows: DataFrame, dim: DataFrame) -> DataFrame:
     result is bounded by (members + 1)^2 x products x years whatever the
     number of flow rows; map-side partial aggregation shrinks each input
     split to that bound before the shuffle. Every indicator of the
-    analysis layer is a function of these sums.
+    analysis layer is a function of these sums. At level 'hs2' the ``hs6``
+    column holds the chapter.
     """
-    return annotate_members(flows, dim).groupBy("year", "exporter", "importer", "hs6").agg(sum_value())
+    return (annotate_members(flows, dim).groupBy("year", "exporter", "importer", product_at("hs6", level).alias("hs6"))
+            .agg(sum_value()))
 
 
 def fact_sums(cube: DataFrame) -> DataFrame:

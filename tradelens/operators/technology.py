@@ -115,10 +115,16 @@ def check_hierarchy_conflicts(pairs: DataFrame) -> DataFrame:
             .where(F.col("n_categories") > 1))
 
 
+def split_groups(pairs: DataFrame) -> DataFrame:
+    """SITC groups listed under more than one category, all documents taken together."""
+    return (pairs.groupBy("sitc_group").agg(F.count_distinct("tech_code").alias("n_categories"))
+            .where(F.col("n_categories") > 1))
+
+
 def tech_lookup(concordance: DataFrame, pairs: DataFrame) -> DataFrame:
     """hs6, sitc3, tech_code: the category of the product's SITC group, else LDC99.
 
-    A group listed in several documents takes the smallest category code.
+    Each group has one category where :func:`split_groups` finds nothing; otherwise the smallest code counts.
     """
     groups = pairs.groupBy("sitc_group").agg(F.min("tech_code").alias("_tc"))
     joined = concordance.join(groups, F.substring("sitc3", 1, 3) == F.col("sitc_group"), "left")

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import dims, indicators, rankings, technology
+from tradelens.operators import dims, indicators, periods, rankings, technology
 from tradelens.plans.inputs import TradeData
 
 
+def basket_periods(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Each member's largest products and basket concentration in every year range, at both levels."""
+    return periods.basket_periods(TradeData(spark, source_dir).fact_sums, k)
+
+
 def product_basket(spark: SparkSession, source_dir: str, level: str = "hs2") -> DataFrame:
     """Positive sums per year, exporter, importer and product."""
     return indicators.product_basket(TradeData(spark, source_dir).fact, level)

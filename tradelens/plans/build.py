@@ -13,10 +13,12 @@ from tradelens.functions import year_from_file_name
 from tradelens.operators import dims, flows, quality, star
 from tradelens.operators.star import FACT_COLUMNS
 from tradelens.plans.inputs import TradeData
-from tradelens.plans.technology import build_tech_lookup
+from tradelens.plans.technology import build_tech_lookup, require_valid_categories
 from tradelens.sources import (
-    STAR_FACTS, read_csv_table, read_star_table, write_csv_sorted, write_parquet, write_partitioned, write_year,
+    STAR_FACTS, new_version, publish, read_csv_table, read_star_table, write_csv_sorted, write_parquet,
+    write_partitioned, write_year,
 )
+from tradelens.sources.dataset import MANIFEST
 from tradelens.sources.landed import shape_raw_flows
 
 #: Year the single-year rebuild job replaces by default.
@@ -62,6 +64,8 @@ def world_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """World tables with the chapter attached, as the analysis layer reads them."""
     d = TradeData(spark, source_dir)
+    if d.star:
+        return star.load_star(d.world_exports, d.world_imports)
     return star.load_star_from_flows(d.flows, d.member_map)
 
 
@@ -93,6 +97,10 @@ def build_dim_hs2(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return read_csv_table(spark, out, "hs2 string, desc_en string")
 
 
+def _require_members(d: TradeData) -> None:
+    quality.require_empty(quality.check_members(d.country_codes, d.members), "members without exactly one country code")
+
+
 def _run_together(actions: list) -> None:
     """Run independent write actions as concurrent Spark jobs and wait for all.
 
@@ -140,23 +148,28 @@ def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None
 
     Stops before writing when a member lacks exactly one country code.
     Writes fact_hs6 and the three world tables partitioned by year, and the
-    member and product dimensions, replacing earlier output.
+    member and product dimensions, replacing earlier output. A mark beside
+    them says whether the build came to its end.
     """
     d = TradeData(spark, source_dir)
-    quality.require_empty(quality.check_members(d.country_codes, d.members),
-                          "members without exactly one country code")
+    _require_members(d)
     out = (out_dir or d.output_dir("star")).rstrip("/")
+    _mark_star(spark, out, complete=False)
     _write_star(d, d.flows, out)
     _run_together([lambda: write_parquet(d.dim_country, f"{out}/dim_country"),
                    lambda: write_parquet(d.dim_product, f"{out}/dim_product")])
+    _mark_star(spark, out, complete=True)
     return read_star_table(spark, out, "fact_hs6").select(*FACT_COLUMNS)
 
 
-def _star_exists(spark: SparkSession, out: str) -> bool:
+def _mark_star(spark: SparkSession, out: str, complete: bool) -> None:
+    write_parquet(spark.range(1).select(F.lit(complete).alias("complete")), f"{out}/build_state")
+
+
+def _star_is_complete(spark: SparkSession, out: str) -> bool:
+    """Whether a full build of the star came to its end; a build that stopped leaves no mark or a negative one."""
     try:
-        for name in STAR_FACTS:
-            spark.read.parquet(f"{out}/{name}").schema
-        return True
+        return bool(spark.read.schema("complete boolean").parquet(f"{out}/build_state").agg(F.min("complete")).first()[0])
     except AnalysisException:
         return False
 
@@ -168,30 +181,43 @@ def rebuild_star_year(spark: SparkSession, source_dir: str, out_dir: str | None
     Reads only rows whose file name carries ``year`` and replaces only that
     year's folders, also when no row of the year is left; other years stay
     untouched. A rerun after a stop gives the same content. Builds
-    the whole star first when none exists. Returns row counts and value
+    the whole star first when there is none or its build stopped. Returns row counts and value
     totals of the rebuilt year, read back from the stored tables. Like the
     full build, it stops before writing when a member lacks exactly one
     country code.
     """
     d = TradeData(spark, source_dir)
-    quality.require_empty(quality.check_members(d.country_codes, d.members),
-                          "members without exactly one country code")
+    _require_members(d)
     out = (out_dir or d.output_dir("star")).rstrip("/")
-    if not _star_exists(spark, out):
+    if not _star_is_complete(spark, out):
         build_star_schema(spark, source_dir, out)
     landed = d.landed_flows.where(F.col("file_name").contains(f"_y{year}"))
     landed = landed.where(year_from_file_name("file_name") == year)
     _write_star(d, flows.normalize_flows(shape_raw_flows(landed)), out, year)
-    parts = []
-    for name in STAR_FACTS:
-        table = read_star_table(spark, out, name).where(F.col("year") == year)
-        parts.append(table.agg(F.count("*").alias("n_rows"),
-                               F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_value"))
-                     .select(F.lit(name).alias("table_name"), "n_rows", "total_value"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return quality.table_totals({name: read_star_table(spark, out, name).where(F.col("year") == year)
+                                 for name in STAR_FACTS})
+
+
+def rebuild_dataset(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild all ten stored tables and put them live together.
+
+    Everything is validated first. The tables then go to a folder of their own,
+    are read back and counted, and the switch comes last, so a stop at any point
+    leaves the earlier dataset live (see :mod:`tradelens.sources.dataset`).
+    Returns row counts and value totals by table.
+    """
+    d = TradeData(spark, source_dir)
+    root = (out_dir or d.output_dir("dataset")).rstrip("/")
+    _require_members(d)
+    require_valid_categories(d)
+    folder = new_version(spark, root)
+    _write_star(d, d.flows, folder)
+    small = {"crosscheck": d.crosscheck, "dim_country": d.dim_country, "dim_product": d.dim_product, "dim_hs2": d.dim_hs2,
+             "lookup_hs6_tech": d.tech_lookup, "dim_tech": d.dim_tech}
+    _run_together([lambda name=name, table=table: write_parquet(table, f"{folder}/{name}")
+                   for name, table in small.items()])
+    publish(quality.table_totals({name: read_star_table(spark, folder, name) for name in (*STAR_FACTS, *small)}), folder)
+    return spark.read.parquet(f"{folder}/{MANIFEST}").drop("version")
 
 
 def build_audit(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-from tradelens.operators import indicators, rankings, star
+from tradelens.operators import indicators, rankings
 from tradelens.operators.common import by_side, grid
 from tradelens.operators.dims import BLOC, members_of
 from tradelens.plans.inputs import TradeData
@@ -36,6 +35,9 @@ def market_share_hs6(spark: SparkSession, source_dir: str) -> DataFrame:
 def member_market_share_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each member's whole-basket share of the rest of the bloc's imports, per year."""
     d = TradeData(spark, source_dir)
+    if d.star:
+        bloc = d.markets.where(F.col("market") == BLOC)
+        return indicators.yearly_changes(indicators.market_share(d.fact, d.world_imports, bloc, "all"))
     return indicators.member_market_share_series(d.flows, d.member_map)
 
 
@@ -107,16 +109,30 @@ def approx_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.approx_count_distinct("hs6", APPROX_RSD).cast("long").alias("n_products_approx")))
 
 
+def competitiveness_rankings(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` leading products of every member, market and year by each of the three indicators."""
+    d = TradeData(spark, source_dir)
+    sums, parts = d.sums(), []
+    for level in ("hs2", "hs6"):
+        parts.append(rankings.competitiveness_rankings(
+            indicators.market_share(sums.fact, sums.world_imports, d.markets, level),
+            indicators.rca(sums.world_exports, sums.world_totals, level),
+            indicators.grubel_lloyd(sums.fact, d.markets, level), k).withColumn("level", F.lit(level)))
+    return parts[0].unionByName(parts[1]).select("level", "indicator", "year", "country", "market", "rank", "product",
+                                                 "figure", "amount")
+
+
 def competitiveness_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chapter panel per member and year: world exports, RCA, bloc share, bloc index."""
     d = TradeData(spark, source_dir)
-    cube = d.materialized_cube()
+    sums = d.sums("hs2")
     keys = ["year", "country", "product"]
     bloc = d.markets.where(F.col("market") == BLOC)
-    r = indicators.rca_from_cube(cube, "hs2").select(*keys, F.col("exported").alias("exported_world"), "rca")
-    s = (indicators.market_share_from_cube(cube, "hs2", single=False)
+    r = (indicators.rca(sums.world_exports, sums.world_totals)
+         .select(*keys, F.col("exported").alias("exported_world"), "rca"))
+    s = (indicators.market_share(sums.fact, sums.world_imports, bloc)
          .select(*keys, F.col("share_pct").alias("bloc_share_pct")))
-    g = indicators.grubel_lloyd(star.fact_sums(cube), bloc, "hs2").select(*keys, F.col("gl").alias("gl_bloc"))
+    g = indicators.grubel_lloyd(sums.fact, bloc, "hs2").select(*keys, F.col("gl").alias("gl_bloc"))
     return (r.join(s, keys, "full").join(g, keys, "full")
             .select(*keys, "exported_world", "rca", "bloc_share_pct", "gl_bloc"))
 
@@ -124,8 +140,8 @@ def competitiveness_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def member_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly scorecard per member: exports, imports, balance, concentration, index, advantages."""
     d = TradeData(spark, source_dir)
-    cube = d.materialized_cube()
-    fact = star.fact_sums(cube)
+    sums = d.sums("hs2")
+    fact = sums.fact
     bloc = d.markets.where(F.col("market") == BLOC)
     years = fact.select("year").distinct()
     cells = grid(members_of(d.members), years)
@@ -137,7 +153,7 @@ def member_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
             .select(F.col("exporter").alias("iso3"), "year", F.col("hhi").alias("export_hhi")))
     gl = (indicators.grubel_lloyd_aggregate(fact, bloc, ("hs2",))
           .select(F.col("country").alias("iso3"), "year", F.col("gl").alias("gl_bloc")))
-    adv = (indicators.rca_advantage_count(indicators.rca_from_cube(cube, "hs2"))
+    adv = (indicators.rca_advantage_count(indicators.rca(sums.world_exports, sums.world_totals))
            .select(F.col("country").alias("iso3"), "year", "n_advantage"))
     out = (cells.join(flows, ["iso3", "year"], "left").join(conc, ["iso3", "year"], "left")
            .join(gl, ["iso3", "year"], "left").join(adv, ["iso3", "year"], "left"))
@@ -146,5 +162,3 @@ def member_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("iso3", "year", exports.alias("exports"), imports.alias("imports"),
                       (exports - imports).alias("balance"), "export_hhi", "gl_bloc",
                       F.col("n_advantage").cast("long").alias("n_advantage"))
-
-

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens import sources
 from tradelens.operators import dims, flows, reconciliation, star, technology
+from tradelens.operators.common import sum_value
 from tradelens.session import ensure_checkpoint_dir, shared_root
 
 
@@ -20,11 +22,23 @@ class Source:
     ``folder`` holds the landed tables. ``years`` keeps flows from the first to
     the last year given. ``star`` is a stored star: the facts are then read from
     it, only the folders of the wanted years, and the flows are not read again.
+    ``dataset`` is the root of a rebuilt dataset, which replaces both: a job then
+    reads the version that is live when it starts, dimensions and lookups included.
     """
 
-    folder: str
+    folder: str | None = None
     years: tuple[int, int] | None = None
     star: str | None = None
+    dataset: str | None = None
+
+
+class StarSums(NamedTuple):
+    """The star's facts as sums over at least year, countries and product."""
+
+    fact: DataFrame
+    world_exports: DataFrame
+    world_imports: DataFrame
+    world_totals: DataFrame
 
 
 class TradeData:
@@ -38,15 +52,19 @@ class TradeData:
     def __init__(self, spark: SparkSession, source_dir: str | Source):
         source = source_dir if isinstance(source_dir, Source) else Source(source_dir)
         self.spark = spark
-        self.source_dir = source.folder.rstrip("/")
+        self.source_dir = (source.folder or source.dataset).rstrip("/")
         self.years = source.years
-        self.star = source.star
+        self.dataset = sources.live_version(spark, source.dataset) if source.dataset else None
+        self.star = self.dataset or source.star
 
-    def _in_years(self, table: DataFrame) -> DataFrame:
+    def in_years(self, table: DataFrame) -> DataFrame:
         return table.where(table["year"].between(*self.years)) if self.years else table
 
     def _stored(self, name: str) -> DataFrame:
-        return self._in_years(sources.read_star_table(self.spark, self.star, name))
+        return self.in_years(sources.read_star_table(self.spark, self.star, name))
+
+    def _whole(self, name: str) -> DataFrame:
+        return sources.read_star_table(self.spark, self.dataset, name)
 
     def landed(self, name: str) -> DataFrame:
         return sources.read_landed(self.spark, self.source_dir, name)
@@ -66,6 +84,8 @@ class TradeData:
 
     @cached_property
     def members(self) -> DataFrame:
+        if self.dataset:
+            return self.dim_country.withColumnRenamed("name", "member_name").drop("country_code").distinct()
         return self.landed("bloc_members")
 
     @cached_property
@@ -75,10 +95,12 @@ class TradeData:
     # star schema
     @cached_property
     def flows(self) -> DataFrame:
-        return self._in_years(flows.normalize_flows(self.raw_flows))
+        return self.in_years(flows.normalize_flows(self.raw_flows))
 
     @cached_property
     def dim_country(self) -> DataFrame:
+        if self.dataset:
+            return self._whole("dim_country")
         return dims.dim_country(self.country_codes, self.members)
 
     @cached_property
@@ -87,10 +109,14 @@ class TradeData:
 
     @cached_property
     def dim_product(self) -> DataFrame:
+        if self.dataset:
+            return self._whole("dim_product")
         return dims.dim_product(self.product_codes)
 
     @cached_property
     def dim_hs2(self) -> DataFrame:
+        if self.dataset:
+            return self._whole("dim_hs2")
         return dims.dim_hs2(self.landed("hs_reference"))
 
     @cached_property
@@ -121,15 +147,32 @@ class TradeData:
             return self._stored("world_totals")
         return star.world_totals(self.flows)
 
-    def materialized_cube(self) -> DataFrame:
-        """The member cube, computed once and checkpointed to the shared folder.
+    def _stored_once(self, table: DataFrame) -> DataFrame:
+        """``table`` computed once and checkpointed to the shared folder.
 
-        Composite jobs read it several times; checkpointing cuts its
-        lineage, so each reader scans the small stored cube instead of
-        the flows, and a lost executor does not recompute the flows.
+        For small sums that a job reads several times: each reader then scans
+        the stored sums instead of the flows, also after an executor is lost.
         """
         ensure_checkpoint_dir(self.spark)
-        return star.member_cube(self.flows, self.member_map).checkpoint(eager=True)
+        return table.checkpoint(eager=True)
+
+    def sums(self, level: str = "hs6") -> StarSums:
+        """The facts summed by year, country and product, for jobs that combine several of them.
+
+        A stored star serves as it is. Otherwise one pass over the flows feeds
+        all four; at level 'hs2' their ``hs6`` column holds the chapter.
+        """
+        if self.star:
+            return StarSums(self.fact, self.world_exports, self.world_imports, self.world_totals)
+        cube = self._stored_once(star.member_cube(self.flows, self.member_map, level))
+        return StarSums(star.fact_sums(cube), star.cube_world_exports(cube), star.cube_world_imports(cube),
+                        star.cube_world_totals(cube))
+
+    @cached_property
+    def fact_sums(self) -> DataFrame:
+        """Intra-bloc trade summed by year, exporter, importer and hs6, for jobs that read it several times."""
+        sums = self.fact.groupBy("year", "exporter", "importer", "hs6").agg(sum_value())
+        return sums if self.star else self._stored_once(sums)
 
     @cached_property
     def markets(self) -> DataFrame:
@@ -158,10 +201,14 @@ class TradeData:
 
     @cached_property
     def dim_tech(self) -> DataFrame:
+        if self.dataset:
+            return self._whole("dim_tech")
         return technology.dim_tech(self.doc_lines, self.tiers)
 
     @cached_property
     def tech_lookup(self) -> DataFrame:
+        if self.dataset:
+            return self._whole("lookup_hs6_tech")
         return technology.tech_lookup(self.concordance, self.hierarchy)
 
     @cached_property
@@ -171,11 +218,16 @@ class TradeData:
     # reconciliation
     @cached_property
     def crosscheck(self) -> DataFrame:
+        if self.dataset:
+            return self._whole("crosscheck")
         return reconciliation.crosscheck(self.landed("declared_totals"), self.members)
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        computed = reconciliation.computed_totals(self.flows, self.member_map)
+        if self.star:
+            computed = reconciliation.computed_from_world_tables(self.world_exports, self.world_imports)
+        else:
+            computed = reconciliation.computed_totals(self.flows, self.member_map)
         return reconciliation.reconcile(computed, self.crosscheck)
 
     # outputs

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import dims, display, flows, overview
+from tradelens.operators import dims, display, flows, overview, periods
 from tradelens.plans.inputs import TradeData
 
 #: Default selection of the slicing job: an inclusive year range and the
@@ -43,6 +43,11 @@ def member_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
         "iso3", "name", "lat", "lon", "accession", "turnover")
 
 
+def overview_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exports, imports, share, growth and ranks of every member in every year range."""
+    return periods.overview_periods(TradeData(spark, source_dir).fact_sums)
+
+
 def turnover_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each member's share of summed turnover."""
     d = TradeData(spark, source_dir)

@@ -24,6 +24,12 @@ def reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     return TradeData(spark, source_dir).reconciled
 
 
+def bilateral_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly trade between two members against what the exporter and the importer declared."""
+    d = TradeData(spark, source_dir)
+    return reconciliation.bilateral_reconciliation(d.fact, d.crosscheck)
+
+
 def reconciliation_summary(spark: SparkSession, source_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Comparisons, flagged divergences, median gap and missing declarations per flow."""
     return reconciliation.reconciliation_summary(TradeData(spark, source_dir).reconciled, threshold)

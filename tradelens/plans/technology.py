@@ -35,20 +35,23 @@ def check_category_set(spark: SparkSession, source_dir: str) -> DataFrame:
     return technology.check_category_set(d.doc_lines, d.tiers)
 
 
+def require_valid_categories(d: TradeData) -> None:
+    """Stop when a group sits under two categories in any documents, or categories differ from the fixed set."""
+    quality.require_empty(technology.split_groups(d.hierarchy), "SITC groups under two categories")
+    quality.require_empty(technology.check_category_set(d.doc_lines, d.tiers), "category set differs from the fixed set")
+
+
 def build_tech_lookup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every concordance code, validate the document, write lookup and dimension.
 
-    Stops before writing when a group sits under two categories or the
-    document's category set differs from the fixed one. Writes the lookup
+    Stops before writing when a group sits under two categories, in one
+    document or in several, or when the category set differs from the fixed one. Writes the lookup
     (sorted by hs6) and the category dimension (sorted by tech_code) as
     UTF-8 CSV with a header, replacing earlier output.
     """
     d = TradeData(spark, source_dir)
     out = (out_dir or d.output_dir("tech")).rstrip("/")
-    quality.require_empty(technology.check_hierarchy_conflicts(d.hierarchy),
-                          "SITC groups under two categories")
-    quality.require_empty(technology.check_category_set(d.doc_lines, d.tiers),
-                          "category set differs from the fixed set")
+    require_valid_categories(d)
     write_csv_sorted(d.tech_lookup, f"{out}/lookup_hs6_tech", "hs6")
     write_csv_sorted(d.dim_tech, f"{out}/dim_tech", "tech_code")
     return read_csv_table(spark, f"{out}/lookup_hs6_tech", "hs6 string, sitc3 string, tech_code string")

@@ -1,5 +1,6 @@
 """Readers of the landed tables and writers of the stored star schema."""
 
+from tradelens.sources.dataset import live_version, new_version, open_dataset, publish
 from tradelens.sources.landed import (
     LANDED_SCHEMAS, read_bloc_members, read_concordance_file, read_country_codes,
     read_declared_payload_files, read_declared_payloads, read_document_lines, read_hs_reference,
@@ -12,6 +13,7 @@ from tradelens.sources.stored import (
 )
 
 __all__ = [
+    "live_version", "new_version", "open_dataset", "publish",
     "LANDED_SCHEMAS", "read_concordance_file", "read_declared_payload_files", "read_document_lines",
     "read_reference_payload", "load_star", "STAR_FACTS", "read_bloc_members", "read_country_codes",
     "read_declared_payloads", "read_hs_reference", "read_landed", "read_product_codes",

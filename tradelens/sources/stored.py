@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: The four fact tables of the star, all partitioned by year.
 STAR_FACTS = ("fact_hs6", "world_exports", "world_imports", "world_totals")
+#: Their columns; declared, so that a table without rows can be read too.
+STAR_SCHEMAS = {
+    "fact_hs6": "exporter string, importer string, hs6 string, value double, qty double, year int",
+    "world_exports": "exporter string, hs6 string, value double, year int",
+    "world_imports": "importer string, hs6 string, value double, year int",
+    "world_totals": "hs6 string, value double, year int",
+}
 
 
 def write_partitioned(df: DataFrame, path: str, *, only_present_partitions: bool = False) -> None:
@@ -52,12 +59,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored star table; the year partition column comes back as INT."""
-    path = f"{root.rstrip('/')}/{name}" if name else root
-    df = spark.read.parquet(path)
-    if "year" in df.columns:
-        df = df.withColumn("year", df["year"].cast("int"))
-    return df
+    """Read a stored table; the facts come with their declared columns, year an INT."""
+    reader = spark.read.schema(STAR_SCHEMAS[name]) if name in STAR_SCHEMAS else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}")
 
 
 def load_star(spark: SparkSession, star_dir: str, lookup_dir: str | None = None,
