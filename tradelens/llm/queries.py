@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.llm.decontamination import contaminated_words
 from tradelens.llm.language_id import identify_language, learn_languages
 from tradelens.llm.licences import scan_licences
 from tradelens.llm.line_dedup import repeated_lines
@@ -82,6 +83,15 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict")
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items; the items are given by a digest of their ids."""
+    found = contaminated_words(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.coalesce("items", F.array().cast("array<bigint>"))
+    names = F.array_join(F.sort_array(F.transform(items, lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
