@@ -62,7 +62,7 @@ def test_empty_tables(spark, tables):
     docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
     assert decontamination.contaminated_words(docs.limit(0), items).count() == 0
     rows = decontamination.contaminated_words(docs, items.limit(0)).collect()
-    assert len(rows) == docs.count() and all(r["n_hit"] == 0 and r["items"] is None for r in rows)
+    assert len(rows) == docs.count() and all(r["n_hit"] == 0 and r["items"] == [] for r in rows)
 
 
 def test_no_python_workers(spark, tables):

@@ -33,8 +33,9 @@ _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def text_words(text: Column) -> Column:
-    """The words of a text in order, A to Z in lower case."""
-    return F.array_remove(F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), _GAP), "")
+    """The words of a text in order, A to Z in lower case; none for a null text."""
+    folded = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.split(folded, _GAP), "")
 
 
 def _counter(word: Column) -> Column:
@@ -50,8 +51,11 @@ def item_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
 
 def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``windows`` with the word that is rarest in the documents and its ``place`` in the window, from 0."""
-    counts = (docs.select(F.explode(text_words(F.col("text"))).alias("word"))
+    """``windows`` with the word that is rarest in the documents and its ``place`` in the window, from 0.
+
+    Frequencies are those of the words between blanks, which is quick to count and close enough.
+    """
+    counts = (docs.select(F.explode(F.split(F.lower("text"), " ")).alias("word"))
               .groupBy(_counter(F.col("word")).alias("counter")).count())
     words = windows.select("window", "items", F.posexplode("window").alias("place", "word"))
     ranked = words.withColumn("counter", _counter(F.col("word"))).join(counts, "counter", "left")
@@ -61,16 +65,23 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def window_places(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Each place where a window stands in a document: doc_id, ``text`` (its hash), ``start``, ``end`` and ``items``."""
+    """Each place where a window stands in a document: doc_id, ``text`` (its hash), ``start``, ``end`` and ``items``.
+
+    The empty window, whose ``items`` are null, stands at the end of every document.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = rarest_words(item_windows(items, size), docs).checkpoint()
     blocks = keyed.count() // BLOCK_WINDOWS + 1
+    end_of_text = keyed.sparkSession.range(1).select(
+        F.array().cast("array<string>").alias("window"), F.lit(None).cast(keyed.schema["items"].dataType).alias("items"),
+        F.lit(0).alias("place"), F.lit("").alias("word"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text"), text_words(F.col("text")).alias("words"))
-    words = texts.select("*", F.posexplode("words").alias("at", "word"))
+    words = texts.select("*", F.posexplode(F.array_append("words", "")).alias("at", "word"))
     start, length = F.col("at") - F.col("place"), F.size("window")
 
     def places(block: int) -> DataFrame:
         own = keyed.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
+        own = own.unionByName(end_of_text) if block == 0 else own
         return (words.join(F.broadcast(own), "word")
                 .where((start >= 0) & (start + length <= F.size("words")))
                 .where(F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window"))
@@ -94,11 +105,10 @@ def contaminated_words(docs: DataFrame, items: DataFrame, size: int = WINDOW_WOR
 
     ``spans`` are the passages as (start, end) in words, from 0; they may overlap.
     """
-    found = (window_places(docs, items, size).groupBy(F.col("doc_id").alias("_doc"), F.col("text").alias("_text"))
-             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-                  F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("_hash"), F.coalesce(F.size(text_words(F.col("text"))), F.lit(0))
-                       .alias("size"))
-    return (rows.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_text")), "left")
-            .select("doc_id", F.greatest("size", F.lit(0)).cast("long").alias("n_words"),
-                    F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long").alias("n_hit"), "items", "spans"))
+    last = F.col("items").isNull()
+    return (window_places(docs, items, size).groupBy("doc_id", "text")
+            .agg(F.max(F.when(last, F.col("end"))).cast("long").alias("n_words"), F.count_if(last).alias("copies"),
+                 F.sort_array(F.collect_set(F.when(~last, F.struct("start", "end")))).alias("spans"),
+                 F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+            .select("doc_id", "n_words", _covered(F.col("spans")).cast("long").alias("n_hit"), "items", "spans",
+                    F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy"))

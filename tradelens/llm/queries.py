@@ -86,9 +86,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in passages of benchmark items; the items are given by a digest of their ids."""
     found = contaminated_words(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
-    items = F.coalesce("items", F.array().cast("array<bigint>"))
-    names = F.array_join(F.sort_array(F.transform(items, lambda item: item.cast("string"))), ",")
-    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+    names = F.array_join(F.sort_array(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
