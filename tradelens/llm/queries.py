@@ -17,6 +17,7 @@ from tradelens.llm.nearest_vectors import nearest_neighbours
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.quality_model import learn_quality, quality_score
 from tradelens.llm.quality_rules import line_quality
+from tradelens.llm.token_alignment import Tokenizers, align_documents
 from tradelens.llm.url_rules import UrlRule, judge_urls
 
 
@@ -91,6 +92,14 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer align in every document."""
+    root = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(root, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(root, "piece_bpe_32k.model"), "rb") as b:
+        tokenizers = Tokenizers(a.read(), b.read())
+    return align_documents(_table(spark, folder, "documents"), tokenizers)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)

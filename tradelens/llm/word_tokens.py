@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 REMEMBERED = 1_000_000
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that byte-level BPE puts in place of each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in plain)}
@@ -30,7 +30,7 @@ class WordTokens:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.letters = dict(enumerate(_byte_letters()))
+        self.letters = dict(enumerate(byte_letters()))
         self.known: dict[str, bytes] = {"": b""}
 
     def _pieces(self, word: str) -> list[str]:
