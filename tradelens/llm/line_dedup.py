@@ -9,10 +9,9 @@ factor ``t`` (length filter) and enough words left after the shared one
 bit, so no more bits of two maps differ than words of the lines. What passes all
 of this is verified on the whole sets.
 
-Many variants of one line are not paired with each other: where the line before
-it, among those with the same rare word, passes the filters, a line is held
-against that one alone. Lines for which this finds nothing are joined with all
-others afterwards.
+Many variants of one line are not paired with each other: each line is first held
+against the one before it among those with the same rare word. Only lines for which
+this finds nothing are then joined with all others.
 
 Lines are ordered by doc_id, nulls last, then by text (where doc_ids repeat) and
 place in it. A line goes if an equal or similar line comes before it, kept or
@@ -126,10 +125,8 @@ def later_lines(lines: DataFrame, similarity: float = SIMILARITY, least_words: i
         return (some.alias("x").join(rows.alias("y"), (F.col("x.word") == F.col("y.word")) & (x["key"] != y["key"])
                                      & before & _passes(x, y, similarity)).select("x.key", y["key"].alias("other")))
 
-    close = held.where("near").select("key", F.col("before_key").alias("other"))
-    found = _verified(close.union(earlier(held.where("not near"))), lines, similarity)
-    open_keys = close.select("key").distinct().join(found, "key", "left_anti")
-    rest = prefix_words(lines.join(open_keys, "key", "left_semi"), similarity, least_words)
+    found = _verified(held.where("near").select("key", F.col("before_key").alias("other")), lines, similarity)
+    rest = prefix_words(lines.join(found, "key", "left_anti"), similarity, least_words)
     return found.union(_verified(earlier(rest), lines, similarity)).distinct()
 
 
