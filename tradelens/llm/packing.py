@@ -22,7 +22,7 @@ from tradelens.llm.word_tokens import word_tokens
 
 WINDOW = 2048
 #: Tokens that a task packs together; its memory is a few times 4 bytes each.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 1_000_000
 #: Padding, as a share of the window, that is left where it falls.
 SLACK = 0.03
 

@@ -13,8 +13,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered in a Python worker, about 200 MB.
-REMEMBERED = 1_000_000
+#: Words remembered in a Python worker, about 30 MB.
+REMEMBERED = 150_000
 
 
 def byte_letters() -> list[str]:
