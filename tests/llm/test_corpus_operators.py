@@ -65,6 +65,14 @@ def test_classes_equal_the_closure_of_all_pairs(spark, texts):
     assert duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_a_large_group_of_edited_copies_is_one_class(spark):
+    rng = random.Random(9)
+    base, other = words(rng, 300), words(rng, 300)
+    rows = [" ".join(edited(rng, base, k % 7)) for k in range(1000)] + [" ".join(other)]
+    classes = {r["doc_id"]: r["class_id"] for r in duplicate_classes(table(spark, [(i, t, "s") for i, t in enumerate(rows)])).collect()}
+    assert classes == {i: 0 for i in range(1000)} | {1000: 1000}
+
+
 def test_repeated_lines_equal_a_search_of_all_pairs(spark):
     rng = random.Random(6)
     bases = [words(rng, rng.randint(4, 25)) for _ in range(12)]
@@ -114,6 +122,10 @@ def test_mix_meets_its_targets(spark):
     got = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum(text_words(F.col("text"))).alias("n")).collect()}
     assert mixed.columns == docs.columns and all(abs(got[s] - t) <= 128 for s, t in targets.items())
     assert mix_documents(docs.limit(0), (5, 2, 1), 1.5).count() == 0
+    small = table(spark, [(0, "w " * 30, "a"), (1, "w " * 3, "b"), (2, "w " * 5000, "c")])
+    taken = {r["source"]: r["n"] for r in mix_documents(small, (5, 2, 1), 1.5).groupBy("source").agg(
+        F.sum(text_words(F.col("text"))).alias("n")).collect()}
+    assert taken["a"] == 60 and taken.get("b", 0) <= 6 and abs(taken["c"] - 7483.5) <= 16
     cut = spark.createDataFrame([("  a b\n\nc  d ", 3)], "t string, n int").select(first_words(F.col("t"), F.col("n"))).first()[0]
     assert cut == "a b\n\nc"
 
@@ -138,6 +150,16 @@ def test_neighbours_are_near_and_exactly_scored(spark):
     assert nearest_neighbours(vectors.limit(0), F.lit(True), 5).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 13, 21, 400])
+def test_every_query_finds_as_many_as_there_are(spark, n):
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=(n, 8))
+    x[0] *= 50  # one vector much longer than the rest
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, F.lit(True), 20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {i: min(20, n - 1) for i in range(n) if n > 1}
+
+
 def test_longest_fitting_rule_wins(spark):
     rules = [UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"), UrlRule("block", "blog.example.net", "/"),
              UrlRule("block", "org", "/a/b/")]

@@ -12,6 +12,7 @@ Where passages overlap, the one that shares most bigrams counts.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -90,8 +91,9 @@ def find_licences(text: Column, texts: Sequence[tuple[str, str]] = LICENCE_TEXTS
             for doc, start, length, k, dice, _ in passages:
                 word = int(first[start] - begin[doc])
                 spans = taken.setdefault(doc, [])
-                if all(word + length < a or b < word for a, b in spans):
-                    spans.append((word, word + length))
+                at = bisect(spans, (word, 0))
+                if (not at or spans[at - 1][1] < word) and (at == len(spans) or word + length < spans[at][0]):
+                    spans.insert(at, (word, word + length))
                     found[doc].append({"licence": templates.names[k], "dice": dice, "first_word": word, "n_words": length + 1})
             rows += [sorted(own, key=lambda f: f["first_word"]) for own in found]
         return pa.array(rows, pa.list_(FOUND))

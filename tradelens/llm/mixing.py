@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 64
+BLOCK_WORDS = 16
 SHARDS = 64
-#: Parts that each source's order is made of; a part is sorted by one task.
-PARTS = 1024
+#: Each source's order is made of at least so many parts, and of more where these would hold over PART_WORDS words on
+#: average; a part is sorted by one task.
+PARTS, PART_WORDS = 1024, 2_000_000
 
 
 def text_words(text: Column) -> Column:
@@ -76,23 +77,24 @@ def highest_quotients(votes: np.ndarray, seats: int, most: np.ndarray) -> np.nda
 
 @dataclass(frozen=True)
 class SourcePlan:
-    """A source's words, target and number of blocks up to the end of each shard."""
+    """A source's words, target, most words and number of blocks up to the end of each shard."""
 
     source: str | None
     size: int
     target: float
+    most: int
     blocks: list[int]
 
 
 def plan_mix(sizes: Mapping[str | None, int], targets: Mapping[str | None, float], block_words: int = BLOCK_WORDS,
              shards: int = SHARDS, most: float = 2.0) -> list[SourcePlan]:
-    """Blocks of every source in every shard."""
+    """Blocks of every source in every shard; a source's last block ends where ``most`` times its size does."""
     sources = sorted(sizes, key=lambda s: (s is None, s or ""))
     votes = np.array([targets[s] for s in sources], float)
-    room = np.array([int(most * sizes[s]) // block_words for s in sources], np.int64)
+    room = np.array([-(-int(most * sizes[s]) // block_words) for s in sources], np.int64)
     total = round(votes.sum() / block_words)
     ends = [highest_quotients(votes, total * k // shards, room) for k in range(1, shards + 1)] if sources else []
-    return [SourcePlan(s, sizes[s], float(targets[s]), [int(e[i]) for e in ends]) for i, s in enumerate(sources)]
+    return [SourcePlan(s, sizes[s], float(targets[s]), int(most * sizes[s]), [int(e[i]) for e in ends]) for i, s in enumerate(sources)]
 
 
 def source_sizes(docs: DataFrame) -> dict[str | None, int]:
@@ -110,18 +112,19 @@ def mix_places(docs: DataFrame, size: Column, plans: list[SourcePlan], block_wor
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     own = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    n_parts = max(PARTS, *(-(-p.size // PART_WORDS) for p in plans), 0)
     rows = docs.select(own, key.alias("key"), size.alias("size"), place.alias("place"),
-                       F.pmod(place, F.lit(PARTS)).alias("part"))
+                       F.pmod(place, F.lit(n_parts)).alias("part"))
     parts = rows.groupBy("key", "part").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("key", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before"))
     table = docs.sparkSession.createDataFrame(
-        [("" if p.source is None else "=" + p.source, p.size, p.target, p.blocks) for p in plans],
-        "key string, source_size bigint, target double, blocks array<bigint>")
+        [("" if p.source is None else "=" + p.source, p.size, p.target, p.most, p.blocks) for p in plans],
+        "key string, source_size bigint, target double, most bigint, blocks array<bigint>")
     within = Window.partitionBy("key", "part").orderBy("place", "row.doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     placed = rows.join(parts, ["key", "part"]).join(F.broadcast(table), "key").withColumn("start", start)
-    quota = F.coalesce(F.element_at("blocks", -1), F.lit(0)) * block_words
+    quota = F.least(F.coalesce(F.element_at("blocks", -1), F.lit(0)) * block_words, "most")
 
     def copy(k: Column) -> Column:
         first = F.col("start") + k * F.col("source_size")

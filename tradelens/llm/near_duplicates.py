@@ -1,10 +1,11 @@
 """Classes of near-duplicate texts by weighted MinHash, banding and verification.
 
 Exact copies share one key, so only different texts are compared. Texts that
-agree in a band of their signatures are candidates. A bucket is never expanded
+agree in a band of their signatures are candidates. A bucket is not expanded
 into pairs: each of its texts is held against the bucket's first and last text,
-and links that this leaves out close through the other bands. Every link is
-verified by multiset overlap before it joins two classes.
+and only where classes still differ after that, against further ones, until no
+candidates of different classes are left unchecked. Every link is verified by
+multiset overlap before it joins two classes.
 
 Null texts and texts without a word are in a class of their own.
 """
@@ -26,6 +27,8 @@ from tradelens.session import ensure_checkpoint_dir
 SIMILARITY = 0.8
 #: Texts of similarity 0.8 share a band of four slots with a probability above 0.999.
 BANDS, ROWS = 16, 4
+#: Texts of a bucket that its others are held against in the first pass over unfinished buckets; later passes take more.
+FIRST_TURNS = 4
 
 
 def _lists(column: pa.Array, values: Callable[[TextBlock], tuple[np.ndarray, np.ndarray]], kind: pa.DataType) -> pa.Array:
@@ -76,22 +79,56 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) of keys whose bags overlap enough."""
+    both = (pairs.join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
+            .join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b"))
+    shared = F.size(F.array_intersect("bag_a", "bag_b"))
+    return both.where(shared >= similarity * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b")
+
+
 def duplicate_labels(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(key, label) of every text with a near duplicate; ``label`` is the class's smallest key."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(text_key(F.col("text")).alias("key"), "text").where("key is not null")
     bands = (texts.select("key", text_bands(F.col("text")).alias("bands")).groupBy("key").agg(F.first("bands").alias("bands"))
              .select("key", F.explode("bands").alias("band")).checkpoint())
-    ends = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    pairs = (bands.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
-             .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
+    buckets = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("size"))
+    pairs = (bands.join(buckets.where("low < high"), "band").select("key", F.explode(F.array("low", "high")).alias("other"))
+             .where("key != other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
     bags = (texts.select("key", text_shingles(F.col("text")).alias("bag"))
             .groupBy("key").agg(F.first("bag").alias("bag")))
-    both = (pairs.join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b"))
-    shared = F.size(F.array_intersect("bag_a", "bag_b"))
-    links = both.where(shared >= similarity * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b")
-    return connected_components(links)
+    labels = connected_components(_similar(pairs, bags, similarity))
+    # A text's turn is spread evenly over its bucket's size, alike in all buckets, so that these choose the same texts.
+    turn = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
+    left = bands.join(buckets.where("size > 2"), "band").select("band", "key", turn.alias("turn"))
+    return _close_buckets(left, labels, bags, similarity)
+
+
+def _close_buckets(left: DataFrame, labels: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Compare texts of one bucket until none of different classes is left unchecked.
+
+    In each pass the texts whose turn it is are held against all of their bucket
+    that are of another class and have not had their turn. Then they leave, and
+    so does every bucket whose remaining texts are of one class.
+    """
+    until, own_bags = FIRST_TURNS, None
+    while True:
+        left = left.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+        mixed = left.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        left = left.join(mixed.select("band"), "band", "left_semi").checkpoint()
+        if left.isEmpty():
+            return labels
+        if own_bags is None:
+            own_bags = bags.join(left.select("key").distinct(), "key", "left_semi").checkpoint()
+        asking = left.where(F.col("turn") < until).select("band", F.col("key").alias("other"), F.col("label").alias("other_label"))
+        pairs = (left.join(asking, "band").where("label != other_label")
+                 .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
+        links = _similar(pairs, own_bags, similarity).checkpoint()
+        if not links.isEmpty():
+            labels = connected_components(labels.select(F.col("key").alias("a"), F.col("label").alias("b")).union(links))
+        left = left.where(F.col("turn") >= until).select("band", "key", "turn")
+        until *= 4
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

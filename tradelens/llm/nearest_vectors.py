@@ -2,8 +2,9 @@
 
 Every vector is hashed into one bucket of each table by random projections cut
 into slots. A query visits the buckets whose slots it nearly falls into, in
-order of estimated success, and the best candidates of all tables are ranked by
-their exact inner product. Vectors are scaled to the longest one and get a last
+order of estimated success, and goes on to further buckets of the first table if
+these hold fewer vectors than it asks for. The best candidates of all tables are
+ranked by their exact inner product. Vectors are scaled to the longest one and get a last
 component that makes their lengths equal, so near in distance means a large
 inner product.
 
@@ -83,6 +84,17 @@ def probes(place: np.ndarray, occupied: np.ndarray, visits: int) -> list[np.ndar
     return [b[np.isfinite(c)] for b, c in zip(chosen.reshape(n, -1), costs.reshape(n, -1), strict=True)]
 
 
+def all_within_reach(place: np.ndarray, occupied: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """The nearest buckets of one table, for one query, that hold at least ``least`` vectors together, or all of them.
+
+    ``place`` is the query's position on the table's projections; the distance to a
+    bucket is that to its slots.
+    """
+    slots = np.stack([(occupied >> (6 * k)) % 64 - 32 for k in reversed(range(len(place)))], axis=1)
+    order = np.argsort((np.maximum(0, np.maximum(slots - place, place - slots - 1)) ** 2).sum(1), kind="stable")
+    return occupied[order[:np.searchsorted(np.cumsum(sizes[order]), least) + 1]]
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.flatten(), float).reshape(len(column), -1)
 
@@ -154,12 +166,24 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, neighbours: int, tables
 
     kept = rows.select("vec_id", "vector", F.explode(buckets("vector")).alias("bucket"))
     # Slots are few for vectors of bounded length, so this table stays small however many vectors there are.
-    filled = {r["bucket"]: -(-r["count"] // part_rows) for r in kept.groupBy("bucket").count().collect()}
+    sizes = {r["bucket"]: r["count"] for r in kept.groupBy("bucket").count().collect()}
+    filled = {bucket: -(-n // part_rows) for bucket, n in sizes.items()}
     occupied = np.array(sorted(filled), np.int64)
+    held = np.array([sizes[bucket] for bucket in occupied.tolist()], np.int64)
+    first = occupied >> (6 * hashes) == 0
+
+    def enough(chosen: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The chosen buckets, with further ones of the first table if this holds too few candidates in them."""
+        own = chosen[chosen >> (6 * hashes) == 0]
+        # One of the vectors may be the query's own.
+        if held[np.searchsorted(occupied, own)].sum() > neighbours:
+            return chosen
+        return np.union1d(chosen, all_within_reach(place[0], occupied[first], held[first], neighbours + 1))
 
     @F.arrow_udf("array<struct<bucket:bigint,part:int>>")
     def visited(vector: pa.Array) -> pa.Array:
-        chosen = probes(index.places(_matrix(vector), True), occupied, visits) if len(vector) else []
+        places = index.places(_matrix(vector), True) if len(vector) else []
+        chosen = map(enough, probes(places, occupied, visits), places) if len(vector) else []
         return pa.array([[{"bucket": b, "part": p} for b in own.tolist() for p in range(filled[b])] for own in chosen],
                         pa.list_(pa.struct([("bucket", pa.int64()), ("part", pa.int32())])))
 

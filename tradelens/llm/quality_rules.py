@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.text_stats import base_counts, stutter
-from tradelens.llm.textblocks import Spans, TextBlock, text_blocks
+from tradelens.llm.textblocks import Spans, TextBlock, repeated, text_blocks
 
 #: Phrases of page furniture: consent banners, menus, legal footers, script notices.
 BOILERPLATE = (
@@ -53,15 +53,22 @@ def _flags(characters: str) -> np.ndarray:
 MARKS, SEPARATORS = _flags("#*$%&<>!?=~^_{}\\"), _flags("|>")
 CAPITALS = _flags("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 SMALL = _flags("abcdefghijklmnopqrstuvwxyz")
-_PHRASES = re.compile("|".join(BOILERPLATE).encode("ascii"), re.IGNORECASE)
+_PHRASES = re.compile(rb"(?<![a-z0-9\x80-\xff])(?:%s)(?![a-z0-9\x80-\xff])" % "|".join(BOILERPLATE).encode("ascii"), re.IGNORECASE)
+
+
+def phrase_starts(block: TextBlock) -> np.ndarray:
+    """Position of each boilerplate phrase; phrases are whole words within one text."""
+    apart = np.insert(block.data, block.bounds[1:-1], 10)
+    found = np.array([m.start() for m in _PHRASES.finditer(apart)], np.int64)
+    return found - (np.searchsorted(block.bounds[1:-1] + np.arange(1, block.count), found, side="right"))
 
 
 def failed_lines(block: TextBlock, words: Spans, lines: Spans, rules: LineRules) -> tuple[np.ndarray, np.ndarray]:
     """Flag lines that break a rule; the second array holds each line's words.
 
     Punctuation: runs of marks, or capitals throughout. Navigation: words set
-    apart by bars. Boilerplate: a word said over and over, or a short line with
-    a phrase of page furniture.
+    apart by bars. Boilerplate: a word said over and over, or a short line that
+    has a phrase of page furniture or equals an earlier line of its text.
     """
     line_of_word = np.searchsorted(lines.starts, words.starts, side="right") - 1
     n_words = np.bincount(line_of_word, minlength=len(lines.starts))
@@ -72,9 +79,9 @@ def failed_lines(block: TextBlock, words: Spans, lines: Spans, rules: LineRules)
     failed |= (capitals > rules.most_capitals * (capitals + small)) & (n_words >= 5)
     stuttered = np.bincount(line_of_word[1:][stutter(words)], minlength=len(failed))
     failed |= (stuttered > rules.most_stutter * n_words) & (n_words >= 5)
-    found = np.array([m.start() for m in _PHRASES.finditer(block.data)], np.int64)
     furniture = np.zeros(len(failed), bool)
-    furniture[np.searchsorted(lines.starts, found, side="right") - 1] = True
+    furniture[np.searchsorted(lines.starts, phrase_starts(block), side="right") - 1] = True
+    furniture[repeated(lines.doc, lines.hash, later_only=True)] = True
     failed |= furniture & (n_words <= rules.boilerplate_words)
     return failed & (n_words > 0), n_words
 
@@ -127,5 +134,7 @@ def line_quality(text: Column, rules: LineRules = LineRules(), with_text: bool =
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Kept documents with their failed lines removed from ``text``; other columns as they are."""
-    judged = docs.withColumn("_quality", line_quality(F.col("text"), rules))
-    return judged.where("_quality.kept").withColumn("text", F.col("_quality.clean_text")).drop("_quality")
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    judged = docs.select(row, line_quality(F.col("text"), rules).alias("quality")).where("quality.kept")
+    return judged.select(*(F.col("quality.clean_text").alias(name) if name == "text" else F.col(f"row.`{name}`").alias(name)
+                           for name in docs.columns))
