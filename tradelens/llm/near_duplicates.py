@@ -28,7 +28,7 @@ SIMILARITY = 0.8
 #: Texts of similarity 0.8 share a band of four slots with a probability above 0.999.
 BANDS, ROWS = 16, 4
 #: Texts of a bucket that its others are held against in the first pass over unfinished buckets; later passes take more.
-FIRST_TURNS = 4
+FIRST_TURNS = 16
 
 
 def _lists(column: pa.Array, values: Callable[[TextBlock], tuple[np.ndarray, np.ndarray]], kind: pa.DataType) -> pa.Array:
@@ -105,6 +105,22 @@ def duplicate_labels(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     return _close_buckets(left, labels, bags, similarity)
 
 
+def _between_classes(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) between the labels of linked keys, so that few are left however large the classes."""
+    label = members.select("key", "label").distinct()
+    return (links.join(label.select(F.col("key").alias("a"), F.col("label").alias("label_a")), "a")
+            .join(label.select(F.col("key").alias("b"), F.col("label").alias("label_b")), "b")
+            .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct())
+
+
+def _relabelled(labels: DataFrame, merged: DataFrame, members: DataFrame) -> DataFrame:
+    """``labels`` after classes have merged; members that had no duplicate before get a row."""
+    alone = members.where("key = label").select("key", "label").distinct().join(labels, "key", "left_anti")
+    merged = merged.select(F.col("key").alias("label"), F.col("label").alias("least"))
+    return (labels.join(merged, "label", "left").select("key", F.coalesce("least", "label").alias("label"))
+            .union(alone.join(merged, "label").select("key", F.col("least").alias("label"))))
+
+
 def _close_buckets(left: DataFrame, labels: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """Compare texts of one bucket until none of different classes is left unchecked.
 
@@ -124,11 +140,10 @@ def _close_buckets(left: DataFrame, labels: DataFrame, bags: DataFrame, similari
         asking = left.where(F.col("turn") < until).select("band", F.col("key").alias("other"), F.col("label").alias("other_label"))
         pairs = (left.join(asking, "band").where("label != other_label")
                  .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
-        links = _similar(pairs, own_bags, similarity).checkpoint()
-        if not links.isEmpty():
-            labels = connected_components(labels.select(F.col("key").alias("a"), F.col("label").alias("b")).union(links))
+        merged = connected_components(_between_classes(_similar(pairs, own_bags, similarity), left))
+        labels = _relabelled(labels, merged, left).checkpoint()
         left = left.where(F.col("turn") >= until).select("band", "key", "turn")
-        until *= 4
+        until *= 8
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
