@@ -51,6 +51,42 @@ def test_potential_includes_pairs_that_never_traded(spark):
     assert got == {("A", "B", "x"): (15.0, 25.0), ("A", "C", "x"): (0.0, 50.0), ("B", "C", "x"): (0.0, 10.0)}
 
 
+def test_growth_is_split_into_effects_that_add_up(spark, codes):
+    flows = spark.createDataFrame([
+        # last year: A sells 100 of x and 100 of y to 9; 8 sells 100 of x to 9 and 100 of x to 7
+        (2020, 1, 9, "x", 60.0, None), (2020, 2, 9, "x", 40.0, None), (2020, 1, 9, "y", 100.0, None),
+        (2020, 8, 9, "x", 100.0, None), (2020, 8, 7, "x", 100.0, None),
+        # this year: y is gone; market 9 buys 400 of x, market 7 buys 500
+        (2021, 1, 9, "x", 300.0, None), (2021, 8, 9, "x", 100.0, None), (2021, 8, 7, "x", 500.0, None),
+        (2021, 3, 9, "x", None, None), (2023, 1, 9, "x", 1.0, None)], FLOWS)
+    row, = world_trade.export_growth_sources(flows, codes).collect()
+    # the world grows from 400 to 900, x from 300 to 900, x in market 9 from 200 to 400; y ends
+    assert tuple(row) == ("A", 2021, 100.0, pytest.approx(250.0), pytest.approx(-150.0), pytest.approx(-100.0), pytest.approx(100.0))
+
+
+def test_a_candidate_brings_its_own_trade_with_it(spark, codes):
+    countries = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (7, "C"), (8, "C"), (9, "D"), (6, None)],
+                                      "country_code long, country_iso3 string")
+    flows = spark.createDataFrame([
+        (2020, 1, 3, "x", 50.0, None), (2020, 1, 7, "x", 30.0, None), (2020, 2, 6, "x", 20.0, None), (2020, 8, 3, "x", 10.0, None),
+        (2020, 7, 8, "x", 5.0, None), (2020, 8, 9, "x", 85.0, None), (2021, 9, 1, "x", 4.0, None)], FLOWS)
+    got = {(r.year, r.candidate): tuple(r)[2:] for r in world_trade.accession_candidates(flows, countries, codes).collect()}
+    # C takes 30 and sells 10 to members, 5 between its own codes and 85 elsewhere: (50 + 45) / (100 + 100)
+    assert got == {(2020, "C"): (10.0, 30.0, 50.0, 47.5, -2.5), (2021, "D"): (4.0, 0.0, None, 100.0, None)}
+
+
+def test_affinity_of_members_that_never_traded(spark):
+    exports = spark.createDataFrame([(2020, "A", "x", 30.0), (2020, "A", "y", 10.0), (2020, "B", "x", 5.0), (2020, "B", "z", 5.0)],
+                                    "year int, exporter string, hs6 string, value double")
+    imports = spark.createDataFrame([(2020, "B", "y", 20.0), (2020, "C", "z", 8.0), (2020, "B", "x", 0.0)],
+                                    "year int, importer string, hs6 string, value double")
+    world = spark.createDataFrame([(2020, "x", 50.0), (2020, "y", 40.0), (2020, "z", 10.0)], "year int, hs6 string, value double")
+    fact = spark.createDataFrame([(2020, "A", "B", "y", 10.0)], "year int, exporter string, importer string, hs6 string, value double")
+    got = {(r.exporter, r.importer): tuple(r)[3:] for r in world_trade.trade_affinity(exports, imports, world, fact).collect()}
+    assert got == {("A", "B"): (10.0, pytest.approx(10 / 40 / (20 / 100)), 25.0, 50.0), ("A", "C"): (0.0, 0.0, 0.0, None),
+                   ("B", "C"): (0.0, 0.0, 50.0, None)}
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
 def test_landing_months_are_those_of_utc(spark, codes, zone):
     moments = [datetime(2021, 1, 31, 23, 30, tzinfo=timezone.utc), datetime(2021, 2, 1, 0, 30, tzinfo=timezone.utc),

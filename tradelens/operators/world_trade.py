@@ -1,8 +1,8 @@
-"""How members trade with the whole world: suppliers, prices, untapped trade and revisions."""
+"""How members trade with the whole world: suppliers, prices, growth, fit of partners, candidates and revisions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import value_or_zero, year_from_file_name
@@ -95,3 +95,107 @@ def revision_history(landed: DataFrame, dim: DataFrame) -> DataFrame:
     return (months.withColumn("total", F.sum("added").over(landing))
             .withColumn("revision_pct", F.try_divide(F.col("added"), F.lag("total").over(landing)) * 100.0)
             .select("year", "exporter", "landed_month", "n_rows", "added", "total", "revision_pct"))
+
+
+def export_growth_sources(flows: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each member's yearly export change, split by what the member had no hand in and what it won or lost.
+
+    Last year's exports are carried forward with the growth of all world trade,
+    then of each product, then of each product in each market; what differs from
+    the year's exports is share won or lost. Exporters other than members are
+    summed first, so every later step holds at most one row more than there are
+    members for each market, product and year.
+    """
+    cells = (flows.groupBy("year", "exporter_code", "importer_code", "hs6").agg(sum_value()).where("value > 0")
+             .join(member_codes(dim, "exporter"), "exporter_code", "left"))
+
+    def grown(*level: str) -> Column:
+        """A row's value at the growth to the next year of everything at its level."""
+        years = Window.partitionBy(*level).orderBy("year")
+        following = F.coalesce(F.sum("value").over(years.rangeBetween(1, 1)), F.lit(0.0))
+        return F.col("value") * following / F.sum("value").over(years.rangeBetween(0, 0))
+
+    markets = cells.groupBy("year", "importer_code", "hs6", "exporter").agg(F.sum("value").alias("value"))
+    markets = markets.withColumn("at_market", grown("importer_code", "hs6"))
+    products = markets.groupBy("year", "hs6", "exporter").agg(*(F.sum(c).alias(c) for c in ("value", "at_market")))
+    products = products.withColumn("at_product", grown("hs6"))
+    totals = products.groupBy("year", "exporter").agg(*(F.sum(c).alias(c) for c in ("value", "at_market", "at_product")))
+    following = Window.partitionBy("exporter").orderBy("year").rangeBetween(1, 1)
+    totals = totals.withColumns({"at_world": grown(), "later": F.sum("value").over(following)})
+    return totals.where("exporter is not null and later is not null").select(
+        "exporter", (F.col("year") + 1).alias("year"), (F.col("later") - F.col("value")).alias("change"),
+        (F.col("at_world") - F.col("value")).alias("world_effect"), (F.col("at_product") - F.col("at_world")).alias("product_effect"),
+        (F.col("at_market") - F.col("at_product")).alias("market_effect"), (F.col("later") - F.col("at_market")).alias("share_effect"))
+
+
+def accession_candidates(flows: DataFrame, countries: DataFrame, dim: DataFrame) -> DataFrame:
+    """How much more of the bloc's exports would stay inside it if an outside country joined.
+
+    ``countries`` maps every country code to its iso3. Flows are summed by pair
+    of codes first; each sum then counts for its exporter, its importer and the
+    bloc, so the flows are read once for all candidates.
+    """
+    outside = (countries.select(F.col("country_code").cast("int").alias("code"), F.col("country_iso3").alias("iso3"))
+               .where("iso3 is not null").join(dim.select("iso3").distinct(), "iso3", "left_anti"))
+    pairs = flows.groupBy("year", "exporter_code", "importer_code").agg(sum_value())
+    for side in ("exporter", "importer"):
+        pairs = (pairs.join(member_codes(dim, side), f"{side}_code", "left")
+                 .join(F.broadcast(outside.select(F.col("code").alias(f"{side}_code"), F.col("iso3").alias(f"{side}_outside"))),
+                       f"{side}_code", "left"))
+    sells, buys = F.col("exporter").isNotNull(), F.col("importer").isNotNull()
+    itself = F.coalesce(F.col("exporter_outside") == F.col("importer_outside"), F.lit(False))
+
+    def role(candidate: Column, bloc: bool, linked: Column, **sums: Column) -> Column:
+        parts = {name: F.when(sums[name], F.col("value")).otherwise(0.0) if name in sums else F.lit(0.0)
+                 for name in ("to_bloc", "from_bloc", "inside", "exports")}
+        return F.struct(candidate.alias("candidate"), F.lit(bloc).alias("bloc"), linked.alias("linked"),
+                        *(part.alias(name) for name, part in parts.items()))
+
+    roles = F.array(
+        role(F.col("exporter_outside"), False, buys, to_bloc=buys, inside=buys | itself, exports=F.lit(True)),
+        role(F.col("importer_outside"), False, sells, from_bloc=sells, inside=sells),
+        role(F.lit(None).cast("string"), True, F.lit(True), inside=sells & buys, exports=sells))
+    sums = (pairs.select("year", F.explode(roles).alias("r")).select("year", "r.*").where("bloc or candidate is not null")
+            .groupBy("year", "bloc", "candidate")
+            .agg(F.max("linked").alias("linked"), *(F.sum(c).alias(c) for c in ("to_bloc", "from_bloc", "inside", "exports"))))
+    of_bloc = lambda name: F.sum(F.when(F.col("bloc"), F.col(name))).over(Window.partitionBy("year"))
+    now = sums.withColumns({"bloc_inside": of_bloc("inside"), "bloc_exports": of_bloc("exports")})
+    inside = F.try_divide("bloc_inside", "bloc_exports") * 100.0
+    joined = F.try_divide(F.col("bloc_inside") + F.col("inside"), F.col("bloc_exports") + F.col("exports")) * 100.0
+    return now.where("linked and not bloc").select(
+        "year", "candidate", "to_bloc", "from_bloc", inside.alias("inside_pct"), joined.alias("inside_pct_joined"),
+        (joined - inside).alias("gain"))
+
+
+def _basket(table: DataFrame, member: str, name: str) -> DataFrame:
+    """(year, hs6, name, total, share): each product's share of a member's positive trade."""
+    total = F.sum("value").over(Window.partitionBy("year", member))
+    return (table.groupBy("year", member, "hs6").agg(sum_value()).where("value > 0")
+            .select("year", "hs6", F.col(member).alias(name), total.alias("total"), (F.col("value") / total).alias("share")))
+
+
+def trade_affinity(exports: DataFrame, imports: DataFrame, world: DataFrame, fact: DataFrame) -> DataFrame:
+    """How well each ordered pair of members fits: trade intensity, match of supply and demand, rivalry.
+
+    Baskets meet by year and product and are summed by pair, so there are at most
+    as many rows as pairs of members times products and years.
+    """
+    sold, bought = _basket(exports, "exporter", "exporter"), _basket(imports, "importer", "importer")
+    met = (bought.withColumn("kind", F.lit("demand")).unionByName(_basket(exports, "exporter", "importer").withColumn("kind", F.lit("rival")))
+           .select("year", "hs6", "importer", "kind", F.col("share").alias("other")))
+    overlap = F.least("share", "other")
+    fits = (sold.join(met, ["year", "hs6"]).groupBy("year", "exporter", "importer")
+            .agg(F.sum(F.when(F.col("kind") == "demand", overlap)).alias("match"),
+                 F.sum(F.when(F.col("kind") == "rival", overlap)).alias("rivalry")))
+    sellers = sold.groupBy("year", "exporter").agg(F.max("total").alias("sales"))
+    buyers = bought.groupBy("year", "importer").agg(F.max("total").alias("purchases"))
+    rivals = sellers.select("year", F.col("exporter").alias("importer"), F.lit(True).alias("exports_too"))
+    trade = world.groupBy("year", "hs6").agg(sum_value()).where("value > 0").groupBy("year").agg(F.sum("value").alias("trade"))
+    traded = fact.groupBy("year", "exporter", "importer").agg(sum_value(alias="traded"))
+    pair = ["year", "exporter", "importer"]
+    pairs = (sellers.join(buyers, "year").where("exporter != importer").join(trade, "year").join(rivals, ["year", "importer"], "left")
+             .join(traded, pair, "left").join(fits, pair, "left").withColumn("traded", value_or_zero("traded")))
+    return pairs.select(
+        *pair, "traded", (F.col("traded") / F.col("sales") / (F.col("purchases") / F.col("trade"))).alias("intensity"),
+        (value_or_zero("match") * 100.0).alias("complementarity"),
+        F.when(F.col("exports_too"), value_or_zero("rivalry") * 100.0).alias("similarity"))
