@@ -75,3 +75,13 @@ def test_large_flows_are_not_shuffled_by_country(spark, sf001, scratch, static_p
             assert "hashpartitioning(exporter_code" not in plan_of(df) and "hashpartitioning(importer_code" not in plan_of(df)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_flow_rows_are_dealt_out_before_they_are_grouped(spark, static_plans):
+    from tradelens.operators.quality import validate_raw_flows
+    row = ("flows_y2015.csv", 2015, 4, 8, "010121", 1.5, "2")
+    landed = spark.createDataFrame([row, row, row, (*row[:6], None)], "file_name string, t int, i long, j long, k string, v double, q string")
+    found = validate_raw_flows(landed, spark.createDataFrame([(4,), (8,)], "country_code long"))
+    before, _, after = plan_of(found).partition("REPARTITION_BY_COL")
+    assert "HashAggregate" in before and after and "HashAggregate(keys=[file_name" not in after.split("BroadcastExchange")[0]
+    assert {(r["issue"], r["n_rows"]) for r in found.collect()} == {("repeated_row", 2), ("bad_quantity", 1)}

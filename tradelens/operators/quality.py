@@ -42,8 +42,11 @@ def validate_raw_flows(landed: DataFrame, country_codes: DataFrame) -> DataFrame
     row-level defect is a function of those columns, so defect counts are
     sums of the copy counts, and repeated rows are the copies beyond the
     first. Country codes are checked on the distinct rows, after the shuffle.
+
+    Few rows repeat, so grouping a whole part of a file before the shuffle
+    would only hold all of it in memory: rows are dealt out first.
     """
-    distinct = landed.groupBy(*landed.columns).agg(F.count("*").alias("_n"))
+    distinct = landed.repartition(*landed.columns).groupBy(*landed.columns).agg(F.count("*").alias("_n"))
     known = country_codes.select(F.col("country_code").alias("_code")).distinct()
     flagged = (distinct
                .join(known.withColumnRenamed("_code", "i").withColumn("_ki", F.lit(True)), "i", "left")
