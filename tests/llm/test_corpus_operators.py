@@ -11,7 +11,7 @@ from tradelens.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tradelens.llm.mixing import (
     cycled_weights, first_words, highest_quotients, mix_documents, source_sizes, source_targets, text_words,
 )
-from tradelens.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from tradelens.llm.near_duplicates import _within_reach, drop_near_duplicates, duplicate_classes
 from tradelens.llm.nearest_vectors import nearest_neighbours
 from tradelens.llm.url_rules import UrlRule, judge_urls
 
@@ -73,6 +73,24 @@ def test_a_large_group_of_edited_copies_is_one_class(spark):
     assert classes == {i: 0 for i in range(1000)} | {1000: 1000}
 
 
+def test_texts_out_of_reach_of_other_classes_leave_their_bucket(spark):
+    texts = {"a": [*range(20)], "b": [*range(18), 100, 101], "c": [*range(8), *range(200, 212)], "d": [*range(300, 320)],
+             "e": [*range(300, 318), 400, 401], "f": [*range(8)]}
+    labels = {"a": "a", "b": "b", "c": "c", "d": "d", "e": "d", "f": "f"}
+    bags = spark.createDataFrame([(k.encode(), bag) for k, bag in texts.items()], "key binary, bag array<int>")
+    left = spark.createDataFrame([(1, k.encode(), labels[k].encode()) for k in "abcde"] + [(2, b"c", b"c"), (2, b"f", b"f")],
+                                 "band long, key binary, label binary")
+    near = {(r["band"], bytes(r["key"]).decode()) for r in _within_reach(left, bags, 0.8).collect()}
+    assert near == {(1, "a"), (1, "b"), (2, "f")}
+
+
+def test_near_duplicates_are_found_without_broadcasts(spark):
+    rng = random.Random(4)
+    base = words(rng, 60)
+    classes = duplicate_classes(table(spark, [(i, " ".join(edited(rng, base, i % 3)), "s") for i in range(20)]))
+    assert classes.count() == 20 and "Broadcast" not in classes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_lines_equal_a_search_of_all_pairs(spark):
     rng = random.Random(6)
     bases = [words(rng, rng.randint(4, 25)) for _ in range(12)]
