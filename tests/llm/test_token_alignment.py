@@ -3,8 +3,11 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -89,3 +92,14 @@ def test_counts_cover_the_whole_corpus(spark, files, tmp_path, monkeypatch, freq
     assert sorted(got, key=str) == sorted(want, key=str)
     empty = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)
     assert token_alignment.align_documents(empty, files[0]).count() == 0
+
+
+def test_scores_of_a_large_batch_need_little_memory():
+    documents, links = 5000, 400
+    pairs = pa.ListArray.from_arrays(pa.array(np.arange(documents + 1) * links, pa.int32()), pa.array(np.arange(documents * links) % 100))
+    tracemalloc.start()
+    scores = token_alignment.pair_scores(pairs, np.arange(100), np.full(100, 3), np.arange(100) < 25)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(map(str, scores.to_pylist())) == {str({"n_best": links // 4, "count_sum": 3 * links, "rest": []})}
+    assert peak < 8 * documents * links
