@@ -11,7 +11,7 @@ from tradelens.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tradelens.llm.mixing import (
     cycled_weights, first_words, highest_quotients, mix_documents, source_sizes, source_targets, text_words,
 )
-from tradelens.llm.near_duplicates import _within_reach, drop_near_duplicates, duplicate_classes
+from tradelens.llm.near_duplicates import _unchecked_pairs, _within_reach, drop_near_duplicates, duplicate_classes, parity_map
 from tradelens.llm.nearest_vectors import nearest_neighbours
 from tradelens.llm.url_rules import UrlRule, judge_urls
 
@@ -84,6 +84,16 @@ def test_texts_out_of_reach_of_other_classes_leave_their_bucket(spark):
     assert near == {(1, "a"), (1, "b"), (2, "f")}
 
 
+def test_texts_of_a_bucket_that_differ_too_much_are_not_paired(spark):
+    rng = random.Random(6)
+    base = rng.sample(range(-2**31, 2**31), 200)
+    bags = [base[:150] + rng.sample(range(-2**31, 2**31), 50) for _ in range(40)] + [base, base[:185] + base[:5], base[:120]]
+    rows = [(1, f"{k:02}".encode(), f"{k:02}".encode(), 0.0, bag) for k, bag in enumerate(bags)]
+    left = spark.createDataFrame(rows, "band long, key binary, label binary, turn double, bag array<int>")
+    pairs = _unchecked_pairs(left.drop("bag"), left.select("key", "bag", parity_map(F.col("bag")).alias("bits")), 1, 0.8)
+    assert [(bytes(r["a"]), bytes(r["b"])) for r in pairs.collect()] == [(b"40", b"41")]
+
+
 def test_near_duplicates_are_found_without_broadcasts(spark):
     rng = random.Random(4)
     base = words(rng, 60)
