@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import tracemalloc
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -13,9 +14,10 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tradelens.llm import token_alignment
+from tradelens.llm.kept import release
 from tradelens.llm.queries import aligned_documents
 from tradelens.llm.token_alignment import Aligner, Tokenizers
-from tradelens.llm.word_tokens import byte_letters
+from tradelens.llm.word_tokens import byte_letters, word_tokens
 
 PARTS = [" ", "  ", "\n", "\n\n", "\t", "\r\n", " \n ", "\n  ", "the", "Wörter", "日本語", "🙂🙂", "é", "é", "☃", "'s", "don't", "12345",
          "...", "<|endoftext|>", "</s>", "<0x41>", "\x00", "\x1c", "\x85", " ", "​", "　", "﻿", "ﬁ", "İ", "x" * 60]
@@ -94,6 +96,29 @@ def test_counts_cover_the_whole_corpus(spark, files, tmp_path, monkeypatch, freq
     assert token_alignment.align_documents(empty, files[0]).count() == 0
 
 
+def test_a_worker_holds_few_cuts_and_none_between_tasks(files, monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 100)
+    monkeypatch.setattr(token_alignment, "BLOCK", 1)
+    own, learned = Aligner(files[0]), []
+    learn = own._learn
+    monkeypatch.setattr(own, "_learn", lambda cuts: (learned.extend(cuts), learn(cuts)))
+    for _ in own.align([f"usual w{k}" for k in range(500)]):
+        assert len(own.known) + len(own.older) <= 106
+    assert learned.count(" usual") == 1
+    own.forget()
+    assert not own.known and not own.older
+
+
+def test_a_worker_keeps_one_tokenizer_at_most(files):
+    first = weakref.ref(token_alignment.aligner(files[0]))
+    assert token_alignment.aligner(files[0]) is first()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        second = weakref.ref(word_tokens(f.read()))
+    assert first() is None and second() is not None
+    release()
+    assert second() is None
+
+
 def test_scores_of_a_large_batch_need_little_memory():
     documents, links = 5000, 400
     pairs = pa.ListArray.from_arrays(pa.array(np.arange(documents + 1) * links, pa.int32()), pa.array(np.arange(documents * links) % 100))
