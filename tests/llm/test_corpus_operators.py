@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tradelens.llm import line_dedup
 from tradelens.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tradelens.llm.mixing import (
     cycled_weights, first_words, highest_quotients, mix_documents, source_sizes, source_targets, text_words,
@@ -127,6 +128,15 @@ def test_repeated_lines_equal_a_search_of_all_pairs(spark):
             assert left[i] == (lines and "\n".join(lines))
 
 
+def test_prefix_words_of_lines_are_dealt_out_about_once(spark, monkeypatch):
+    rng = random.Random(8)
+    lines = line_dedup.distinct_lines(table(spark, [(i, " ".join(words(rng, 60)), "s") for i in range(50)])).cache()
+    find, dealt = line_dedup.prefix_words, []
+    monkeypatch.setattr(line_dedup, "prefix_words", lambda *some: dealt.append(find(*some)) or dealt[-1])
+    assert line_dedup.later_lines(lines).count() == 0
+    assert sum(rows.count() for rows in dealt) < 1.5 * find(lines).count()
+
+
 def test_seats_equal_one_by_one_awards():
     rng = np.random.default_rng(3)
     for _ in range(50):
