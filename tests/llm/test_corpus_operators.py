@@ -137,6 +137,16 @@ def test_prefix_words_of_lines_are_dealt_out_about_once(spark, monkeypatch):
     assert sum(rows.count() for rows in dealt) < 1.5 * find(lines).count()
 
 
+def test_very_long_lines_that_differ_are_no_candidates(spark, monkeypatch):
+    rng = random.Random(9)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    docs = table(spark, [(i, " ".join(rng.sample(vocabulary, 300)), "s") for i in range(40)])
+    verify, candidates = line_dedup._verified, []
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: candidates.append(pairs.count()) or verify(pairs, *rest))
+    assert repeated_lines(docs).count() == 0
+    assert candidates == [0, 0]
+
+
 def test_seats_equal_one_by_one_awards():
     rng = np.random.default_rng(3)
     for _ in range(50):
